@@ -42,7 +42,7 @@ def canon(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple((k, canon(x)) for k, x in sorted(v.items(), key=lambda kv: str(kv[0])))
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if hasattr(v, "asDict"):
