@@ -133,3 +133,31 @@ def with_unknown_member(df: DataFrame, sk_col: str, key_col: str,
                         extra: dict[str, Column] | None = None) -> DataFrame:
     """Add the unknown member once (it is not added again when present)."""
     return insert_missing(df, unknown_member(df, sk_col, key_col, extra), [sk_col])
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, key: str, prefix: str, width: int,
+                stamp_col: str, as_of: str) -> DataFrame:
+    """Append rows with generated ids and creation time; existing rows stay unchanged.
+
+    New ids are ``prefix`` plus a zero-padded number above the largest
+    existing one, numbered in a deterministic distributed order, so they are
+    unique and never collide with stored ids.
+    """
+    number = F.expr(f"try_cast(substring({key}, {len(prefix) + 1}) AS bigint)")
+    top = target.agg(F.coalesce(F.max(number), F.lit(0)).alias("_max_key"))
+    hashed = rows.withColumn("_h", F.xxhash64(*rows.columns))
+    numbered = global_positions(hashed, [("_h", False)], row_number_col="_pos")
+    digits = (F.col("_max_key") + F.col("_pos")).cast("string")
+    fresh = numbered.crossJoin(F.broadcast(top)).withColumn(
+        key, F.concat(F.lit(prefix), F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0")))
+    ).withColumn(stamp_col, F.lit(as_of).cast("timestamp"))
+    return target.unionByName(fresh.select(*target.columns))
+
+
+def apply_patches(target: DataFrame, patches: DataFrame, key: str) -> DataFrame:
+    """Non-null patch fields overwrite; null fields keep the value; unknown keys change nothing."""
+    fields = [c for c in patches.columns if c != key and c in target.columns]
+    p = patches.select(key, *[F.col(c).alias(f"_p_{c}") for c in fields])
+    joined = target.join(p, key, "left")
+    return joined.select(*[F.coalesce(F.col(f"_p_{c}"), F.col(c)).cast(target.schema[c].dataType).alias(c)
+                           if c in fields else F.col(c) for c in target.columns])

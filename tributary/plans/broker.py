@@ -74,22 +74,26 @@ def fenced_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ purchases
 
-def conform_purchases(df: DataFrame, col: str = "msg_value") -> DataFrame:
-    """Keep the declared purchase fields; a field of another JSON kind, or missing, is null.
+def purchase_fields(v: Column, lenient_price: bool = False) -> list[Column]:
+    """``ean``, ``price``, ``store`` and ``dateTime`` of a JSON-object variant, null unless of the declared kind.
 
-    ``ean`` and ``store`` must be JSON integers, ``price`` a JSON number with a
-    fraction or exponent (an integer literal is not a double) and ``dateTime``
-    a JSON string.
+    ``ean`` and ``store`` must be JSON integers and ``dateTime`` a JSON
+    string.  ``price`` must be a JSON number with a fraction or exponent (an
+    integer literal is not a double), unless ``lenient_price`` lets integers
+    convert too.
     """
-    v = json_object(col)
     ean, price, store, when = (_kind(v, "$.ean"), _kind(v, "$.price"), _kind(v, "$.store"),
                                _kind(v, "$.dateTime"))
-    out = df.select(
-        "msg_partition", "msg_offset",
-        F.when(_is_integer(ean), F.try_variant_get(v, "$.ean", "bigint")).alias("ean"),
-        F.when(_is_fraction(price), F.try_variant_get(v, "$.price", "double")).alias("price"),
-        F.when(_is_integer(store), F.try_variant_get(v, "$.store", "bigint")).alias("store"),
-        F.when(when == "STRING", F.try_variant_get(v, "$.dateTime", "string")).alias("dateTime"))
+    price_ok = _is_number(price) if lenient_price else _is_fraction(price)
+    return [F.when(_is_integer(ean), F.try_variant_get(v, "$.ean", "bigint")).alias("ean"),
+            F.when(price_ok, F.try_variant_get(v, "$.price", "double")).alias("price"),
+            F.when(_is_integer(store), F.try_variant_get(v, "$.store", "bigint")).alias("store"),
+            F.when(when == "STRING", F.try_variant_get(v, "$.dateTime", "string")).alias("dateTime")]
+
+
+def conform_purchases(df: DataFrame, col: str = "msg_value") -> DataFrame:
+    """Keep the declared purchase fields of each record; a field of another JSON kind, or missing, is null."""
+    out = df.select("msg_partition", "msg_offset", *purchase_fields(json_object(col)))
     return out.withColumn("ok", F.col("ean").isNotNull() & F.col("price").isNotNull()
                           & F.col("store").isNotNull() & F.col("dateTime").isNotNull())
 
