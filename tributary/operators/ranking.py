@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 # How many sort keys the boundary sample draws per bucket.
 SAMPLE_PER_BUCKET = 40
-# Target rows per bucket; a bucket is sorted by one task.
-ROWS_PER_BUCKET = 2_000_000
+# Target input bytes per bucket; a bucket is sorted by one task.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
 MAX_BUCKETS = 4096
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -42,6 +42,14 @@ def _ascending_parts(df: DataFrame, order: Sequence[tuple[str, bool]]) -> list[C
     return parts
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job runs)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # an estimate is optional; fall back to counting
+        return df.count() * 64
+
+
 def _boundaries(keyed: DataFrame, names: list[str], n_rows: int, buckets: int) -> list[tuple]:
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(n_rows, 1))
     sample = sorted(tuple(r) for r in keyed.select(*names).sample(fraction=fraction, seed=17).collect()
@@ -69,10 +77,10 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     names = [f"_k{i}" for i in range(len(order))]
     keyed = df.select("*", *[c.alias(n) for c, n in zip(_ascending_parts(df, order), names)])
     if buckets is None:
-        n_rows = keyed.count()
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET)))
-    else:
-        n_rows = keyed.count() if buckets > 1 else 0
+        # The bucket count only balances the work; the optimizer's size
+        # estimate decides it without a pass over the data.
+        buckets = max(1, min(MAX_BUCKETS, math.ceil(_estimated_bytes(keyed) / BYTES_PER_BUCKET)))
+    n_rows = keyed.count() if buckets > 1 else 0
     bounds = _boundaries(keyed, names, n_rows, buckets) if buckets > 1 else []
     if bounds:
         key = F.struct(*[F.col(n) for n in names])
@@ -97,11 +105,15 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
         group = F.struct(*[F.col(n) for n in prefix])
         tie_first = Window.partitionBy("_b").orderBy(*prefix)
         out = out.withColumn("_g", group).withColumn("_gr", F.rank().over(tie_first))
-        ends = out.where((F.col("_rn") == 1) | (F.col("_gr") == 1)).select(
-            "_b", "_rn", "_g", (F.col("_off") + F.col("_gr")).alias("_start"))
+        # Per bucket: its first tie group (starting at the bucket's first
+        # position) and its last tie group with that group's start.
+        firsts = out.where(F.col("_rn") == 1).select(
+            "_b", "_g", (F.col("_off") + 1).alias("_start"))
+        lasts = out.groupBy("_b").agg(F.max(F.struct("_rn", "_g", "_gr", "_off")).alias("_l")).select(
+            "_b", F.col("_l._g").alias("_g"), (F.col("_l._off") + F.col("_l._gr")).alias("_start"))
         # A tie group starts at its smallest position over the buckets it spans.
-        group_start = ends.groupBy("_g").agg(F.min("_start").alias("_gstart"))
-        bucket_head = (ends.where(F.col("_rn") == 1).select("_b", F.col("_g").alias("_fg"))
+        group_start = firsts.unionByName(lasts).groupBy("_g").agg(F.min("_start").alias("_gstart"))
+        bucket_head = (firsts.select("_b", F.col("_g").alias("_fg"))
                        .join(group_start.withColumnRenamed("_g", "_fg"), "_fg"))
         out = (out.join(F.broadcast(bucket_head), "_b")
                .withColumn(rank_col, F.when(F.col("_g") == F.col("_fg"), F.col("_gstart"))
