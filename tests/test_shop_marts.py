@@ -57,3 +57,14 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
 def test_rollups_run(spark, sf001, job):
     rows = job(spark, sf001).collect()
     assert rows and len({r["report"] for r in rows}) >= 4
+
+
+def test_marts_build_in_order(spark, sf001, tmp_path):
+    from .compare import duck
+
+    report = {r["table_name"]: (r["layer"], r["rows"]) for r in m.shop_marts_build(spark, sf001, str(tmp_path)).collect()}
+    assert [report[n][0] for n in ("bronze_vendas", "silver_vendas", "vendas_temporais")] == ["bronze", "silver", "gold"]
+    assert report["silver_vendas"][1] == report["bronze_vendas"][1]
+    gold = spark.read.parquet(str(tmp_path / "precos_competitividade"))
+    _, rows = duck(sf001, m.PRICE_COMPETITIVENESS_SQL)
+    assert gold.count() == len(rows)

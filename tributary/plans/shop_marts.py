@@ -679,3 +679,39 @@ SELECT * FROM (VALUES
 ) v(column_name, data_type, nullable, min_value, max_value),
 (SELECT count(*) AS row_count FROM shop_sales)
 """
+
+
+def shop_marts_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the shop marts end to end, in dependency order, and report each table.
+
+    Bronze views over the sources come first, then the silver sales table,
+    then the temporal, segmentation and pricing gold tables, which read the
+    written silver table rather than recomputing it.  Returns ``layer,
+    table_name, rows`` per table.
+    """
+    t = Tables(spark, tables_dir)
+    base = out_dir or new_work_dir(spark, "shop-marts")
+    bronze = {"bronze_vendas": t.shop_sales, "bronze_produtos": t.shop_products,
+              "bronze_clientes": t.shop_customers, "bronze_preco_competidores": t.competitor_prices}
+    for name, df in bronze.items():
+        df.createOrReplaceTempView(name)
+    silver = _write_read(spark, enrich_sales(spark.table("bronze_vendas"), spark.table("bronze_produtos")),
+                         "silver_vendas", base)
+    sales = silver.select("id_venda", "id_cliente", "id_produto", "quantidade",
+                          F.col("preco_venda").alias("preco_unitario"), "data_venda", "canal_venda")
+    gold = {
+        "vendas_temporais": _write_read(spark, temporal_mart(sales), "vendas_temporais", base),
+        "clientes_segmentacao": _write_read(spark, segment_table(sales, spark.table("bronze_clientes"), 10000, 5000),
+                                            "clientes_segmentacao", base),
+        "precos_competitividade": _write_read(spark, pricing_mart(spark.table("bronze_produtos"),
+                                                                  spark.table("bronze_preco_competidores"), sales),
+                                              "precos_competitividade", base),
+    }
+    parts = [("bronze", n, spark.table(n)) for n in bronze] + [("silver", "silver_vendas", silver)] + \
+        [("gold", n, df) for n, df in gold.items()]
+    report = None
+    for layer, name, df in parts:
+        one = df.agg(F.count("*").alias("rows")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+                                                        "rows")
+        report = one if report is None else report.unionByName(one)
+    return report
