@@ -92,10 +92,10 @@ def scd2_apply(history: DataFrame | None, changes: DataFrame, key: str, hash_col
     out_cols = [sk_col, key, *attrs, hash_col, "effective_start", "effective_end", "is_current"]
     open_end = F.lit(OPEN_END).cast("timestamp")
     if history is None:
-        history = changes.sparkSession.createDataFrame([], changes.select(
+        history = changes.select(
             F.lit(0).cast("long").alias(sk_col), key, *attrs, hash_col,
             F.col(change_time).alias("effective_start"), F.col(change_time).alias("effective_end"),
-            F.lit(True).alias("is_current")).schema)
+            F.lit(True).alias("is_current")).where(F.lit(False))
     current = history.where("is_current").select(
         key, F.col(hash_col).alias("_cur_hash"), F.col("effective_start").alias("_cur_start"))
     decided = changes.join(current, key, "left").withColumn(

@@ -78,10 +78,13 @@ def annual_revenue(spark: SparkSession, tables_dir: str, year: int = 1997) -> Da
     start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
     orders = t.orders.where((F.col("o_orderdate") >= F.lit(start))
                             & (F.col("o_orderdate") < F.lit(end))).select("o_orderkey")
-    per_order = order_revenue(t.lineitem)
-    joined = per_order.join(orders, per_order.l_orderkey == orders.o_orderkey)
-    return joined.agg(F.lit(year).cast("int").alias("ano"), F.sum("receita").alias("receita"),
-                      F.count("*").alias("pedidos"))
+    # Lines meet the year's orders before any aggregation: with a shuffle
+    # join, Spark derives a runtime filter from the selective orders side and
+    # drops other years' lines at the scan.
+    lines = t.lineitem.select("l_orderkey", (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("v"))
+    joined = lines.join(orders, lines.l_orderkey == orders.o_orderkey)
+    return joined.agg(F.lit(year).cast("int").alias("ano"), F.sum("v").alias("receita"),
+                      F.count_distinct("o_orderkey").alias("pedidos"))
 
 
 ANNUAL_REVENUE_SQL = """
