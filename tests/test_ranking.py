@@ -51,3 +51,28 @@ def test_newest_per_key_prefers_non_null_then_descending(spark):
                                "id string, t int, s string")
     got = sorted(tuple(r) for r in newest_per_key(df, ["id"], ["t", "s"]).collect())
     assert got == [("a", 2, "z"), ("b", None, "w")]
+
+
+def test_neighbours_and_positions_across_buckets(spark):
+    # Made-up rows: group 0 holds a third of all rows.
+    df = spark.range(2000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40).alias("c"),
+                                  F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
+    got = neighbour_values(df, ["c"], [(F.col("k"), False)], "v", "prev", "nxt", position="pos", buckets=6)
+    w = Window.partitionBy("c").orderBy("k")
+    want = df.select("*", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("nxt"),
+                     F.row_number().over(w).cast("int").alias("pos"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from tributary.operators.stats import exact_quantiles
+
+    # Made-up skewed values: one value holds a third of the rows.
+    values = [5.0] * 700 + [float(i % 97) for i in range(1400)] + [1e6]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    for buckets in (1, 7):
+        got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], buckets=buckets)
+        want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.9, 1.0])
+        assert np.allclose([got[q] for q in (0.0, 0.25, 0.5, 0.9, 1.0)], want)

@@ -65,14 +65,17 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
                      rank_on: Sequence[str] | None = None,
                      buckets: int | None = None,
                      row_number_col: str = "row_number",
-                     rank_col: str | None = None) -> DataFrame:
+                     rank_col: str | None = None,
+                     weight: str | None = None) -> DataFrame:
     """Number all rows 1..n in a total order, without a single-task window.
 
     ``order`` is a list of ``(column, descending)``; it must be a total order
     (add a unique tie-breaker) and its values non-null.  When ``rank_on`` (a
     prefix of the order's columns) and ``rank_col`` are given, ``rank_col`` is
     SQL ``RANK()`` on that prefix: 1 + the number of rows strictly before in
-    it, shared by ties even when a tie group spans buckets.
+    it, shared by ties even when a tie group spans buckets.  With ``weight``,
+    ``row_number_col`` is instead the running sum of that column up to and
+    including the row (a cumulative count when the weight is a row count).
     """
     names = [f"_k{i}" for i in range(len(order))]
     keyed = df.select("*", *[c.alias(n) for c, n in zip(_ascending_parts(df, order), names)])
@@ -92,8 +95,13 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
         bucket = F.lit(0)
     keyed = keyed.withColumn("_b", bucket.cast("int"))
     in_bucket = Window.partitionBy("_b").orderBy(*names)
-    local = keyed.withColumn("_rn", F.row_number().over(in_bucket))
-    sizes = local.groupBy("_b").agg(F.max("_rn").alias("_n"))
+    if weight is None:
+        local = keyed.withColumn("_rn", F.row_number().over(in_bucket))
+        sizes = local.groupBy("_b").agg(F.max("_rn").alias("_n"))
+    else:
+        running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = keyed.withColumn("_rn", F.sum(weight).over(running))
+        sizes = local.groupBy("_b").agg(F.sum(weight).alias("_n"))
     # One row per bucket: the running size of the earlier buckets.
     offsets = sizes.select("_b", (F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")

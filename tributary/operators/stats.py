@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ratio
+from .ranking import global_positions
 
 
 def value_counts(df: DataFrame, col: str, count_col: str = "count", share_col: str = "share") -> DataFrame:
@@ -30,26 +32,57 @@ def hour_histogram(df: DataFrame, ts: str, hour_col: str = "hour", count_col: st
         hour_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col))
 
 
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
+                    buckets: int | None = None) -> dict[float, float | None]:
+    """Linear-interpolated quantiles of the non-null values of ``col``, exactly.
+
+    Values are counted per distinct value (combined map-side), the distinct
+    values get cumulative counts from the distributed positions, and only the
+    rows holding the wanted positions reach the Spark driver, at most two per
+    quantile.  Memory never holds a column's distinct values in one task.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("_v")) \
+        .agg(F.count("*").alias("_c"))
+    cum = global_positions(counts, [("_v", False)], row_number_col="_cum", weight="_c", buckets=buckets)
+    n = counts.agg(F.sum("_c")).collect()[0][0] or 0
+    if n == 0:
+        return {q: None for q in qs}
+    wanted = sorted({int(math.floor((n - 1) * q)) for q in qs} | {int(math.ceil((n - 1) * q)) for q in qs})
+    hit = F.lit(False)
+    for k in wanted:
+        hit = hit | ((F.col("_cum") - F.col("_c") <= k) & (F.lit(k) < F.col("_cum")))
+    spans = [(r["_cum"] - r["_c"], r["_cum"], r["_v"]) for r in cum.where(hit).collect()]
+
+    def value_at(k: int) -> float:
+        return next(v for lo, hi, v in spans if lo <= k < hi)
+
+    out = {}
+    for q in qs:
+        p = (n - 1) * q
+        lo, hi = int(math.floor(p)), int(math.ceil(p))
+        out[q] = value_at(lo) + (value_at(hi) - value_at(lo)) * (p - lo)
+    return out
+
+
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, linear-interpolated quartiles and max per column.
 
-    One aggregate pass computes every statistic of every column.  The
-    quartiles use Spark's exact ``percentile``, which merges per-task value
-    counts, so its memory follows the number of distinct values of a column;
-    for continuous measures at full scale use ``percentile_approx`` instead
-    (see ``sales_approx_quantiles``).
+    One aggregate pass computes the moments of every column; the quartiles
+    come from :func:`exact_quantiles`, which stays distributed however many
+    distinct values a column has.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(v).alias(f"max{i}")]
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
     wide = df.agg(*aggs)
+    quartiles = {c: exact_quantiles(df, c, [0.25, 0.5, 0.75]) for c in cols}
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                      F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                     F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                     F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
+                     F.col(f"min{i}").alias("min"),
+                     *[F.lit(quartiles[c][q]).cast("double").alias(name)
+                       for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))],
                      F.col(f"max{i}").alias("max")) for i, c in enumerate(cols)]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import TIMESTAMP_LAYOUTS, hash_text, parse_decimal, parse_timestamp, row_hash
 from ..operators.ranking import newest_per_key
+from ..operators.sequence import neighbour_values
 from ..operators.warehouse import (OPEN_END, UNKNOWN_START, assign_surrogate_keys, hash_upsert, lookback,
                                    lookback_start, max_key, scd2_apply, with_unknown_member)
 from ..session import new_work_dir
@@ -760,14 +761,16 @@ ORDER_ITEMS_CONTRACT_CHECK_SQL = "SELECT rule, CAST(failures AS BIGINT) AS failu
 def change_audit(df: DataFrame, key: str, ts: Column, col: str) -> DataFrame:
     """One row per update of ``col``: old and new value and time, unchanged values included.
 
-    Rows of a key are ordered by time and then all columns; the first row is
-    the insert.  The window holds one key's change rows, a small set.
+    Rows of a key are ordered by time and then all columns (nulls first); the
+    first row is the insert.  Previous values and positions come from one
+    distributed numbering, so a key holding a third of the rows is spread
+    over all tasks rather than sorted in one window.
     """
     rows = df.withColumn("_t", ts).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
-    w = Window.partitionBy(key).orderBy("_t", *[F.col(c).asc_nulls_first() for c in df.columns])
-    seq = rows.select("*", F.row_number().over(w).alias("seq"), F.lag(col).over(w).alias("old_value"))
-    return seq.where("seq > 1").select(key, F.col("seq").cast("int"), "old_value",
-                                       F.col(col).alias("new_value"), F.col("_t").alias("changed_at"))
+    spec = [(F.col("_t"), False)] + [(F.col(c), False) for c in df.columns]
+    seq = neighbour_values(rows, [key], spec, col, "old_value", None, position="seq")
+    return seq.where("seq > 1").select(key, "seq", "old_value", F.col(col).alias("new_value"),
+                                       F.col("_t").alias("changed_at"))
 
 
 def customer_change_audit(spark: SparkSession, tables_dir: str, column: str = "city",
