@@ -1,7 +1,5 @@
 from urllib.parse import unquote
 
-from pyspark.sql import functions as F
-
 from tributary.plans import broker as b
 from tributary.tables import Tables
 

@@ -80,3 +80,23 @@ def test_station_stats_rounds_half_away_from_zero(spark, tmp_path):
     rows = [tuple(r) for r in exports.station_stats(spark, str(path)).collect()]
     assert [r[0] for r in rows] == ["São Paulo ", "abc", "Øslo"]
     assert [r[4] for r in rows] == ["-0.2/-0.2/-0.1", "-99.9/0.0/99.9", "0.1/0.2/0.2"]
+
+
+def test_named_view_and_table_sink(spark, tmp_path):
+    from tributary.sources.views import MaterializedResult, named_view, table_sink
+
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    named_view(df, "vista_teste", cache=True)
+    assert spark.sql("SELECT count(*) FROM vista_teste").collect()[0][0] == 2
+    spark.sql("UNCACHE TABLE vista_teste")
+    t = table_sink(df, "tabela_teste", str(tmp_path / "t"))
+    assert sorted(r.id for r in t.collect()) == [1, 2]
+    src = tmp_path / "src"
+    df.write.parquet(str(src))
+    view = MaterializedResult(spark, str(tmp_path / "views"), "n", lambda: spark.read.parquet(str(src)).groupBy().count())
+    assert view.refresh().collect()[0][0] == 2
+    df.write.mode("append").parquet(str(src))
+    assert view.read().collect()[0][0] == 2
+    assert view.refresh().collect()[0][0] == 4
+    spark.sql("DROP TABLE IF EXISTS tabela_teste")

@@ -1,4 +1,4 @@
-"""Text operators: words, patterns, chunking and transcripts, as column expressions.
+"""Text operators: words, patterns and chunking, as column expressions.
 
 All of them run inside the JVM except :func:`recursive_chunks`, whose
 fall-back splitting is a small Python helper applied per document through
@@ -141,10 +141,3 @@ def recursive_chunks(df: DataFrame, size: int = 1000, overlap: int = 200, key: s
             yield pd.DataFrame(rows, columns=["doc_id", "chunk_index", "start", "chunk", "n_chars"])
 
     return df.select(F.col(key).cast("long").alias(key), text).mapInPandas(split, RECURSIVE_SCHEMA)
-
-
-# ------------------------------------------------------------------ transcripts
-
-def ordered_join(items: Column, sort_fields: Sequence[str], render: callable, sep: str) -> Column:
-    """Sort an array of structs by its leading fields and join the rendered items."""
-    return F.array_join(F.transform(F.sort_array(items), render), sep)

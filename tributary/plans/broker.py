@@ -237,7 +237,3 @@ def order_kpi_partials(records: DataFrame) -> DataFrame:
 
 def with_ticket(partials: DataFrame) -> DataFrame:
     return partials.withColumn("ticket_medio", F.col("valor_total").cast("double") / F.col("pedidos"))
-
-
-def stream_decode_sensors_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_sensors(topic(Tables(spark, tables_dir).broker_messages, "sensors"))

@@ -29,3 +29,21 @@ class MaterializedResult:
     def read(self) -> DataFrame:
         stored = self.store.read(self.name)
         return stored if stored is not None else self.refresh()
+
+
+def named_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
+    """Register ``df`` under ``name`` for SQL; with ``cache`` the view's rows are kept after first use.
+
+    The view is a named query: without caching every read recomputes it from
+    its sources, like a database view.
+    """
+    df.createOrReplaceTempView(name)
+    if cache:
+        df.sparkSession.sql(f"CACHE LAZY TABLE `{name}`")
+    return df.sparkSession.table(name)
+
+
+def table_sink(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Create or replace catalog table ``name`` from ``df``, stored as Parquet at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
