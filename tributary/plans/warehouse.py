@@ -37,7 +37,7 @@ STATE_CODES = ["AC", "AL", "AP", "AM", "BA", "CE", "DF", "ES", "GO", "MA", "MT",
 
 
 def _duck_ts(expr: str) -> str:
-    """DuckDB text for the eight accepted date layouts (for the reference SQL)."""
+    """DuckDB text for the eight accepted date layouts (for the SQL kept beside the jobs)."""
     fmts = [f.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d").replace("HH", "%H")
             .replace("mm", "%M").replace("ss", "%S") for f in TIMESTAMP_LAYOUTS]
     return "coalesce(" + ", ".join(f"try_strptime({expr}, '{f}')" for f in fmts) + ")"
