@@ -39,7 +39,7 @@ def test_neighbours_with_a_hot_group(spark):
     df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("c"),
                                   F.col("id").alias("k"), (F.col("id") % 17).cast("timestamp").alias("t"),
                                   F.col("id").cast("double").alias("v"))
-    got = neighbour_values(df, ["c"], [(F.col("t"), True), (F.col("k"), True)], "v", "prev", "nxt")
+    got = neighbour_values(df, ["c"], [(F.col("t"), True), (F.col("k"), True)], "v", "prev", "nxt", buckets=5)
     w = Window.partitionBy("c").orderBy(F.col("t").desc(), F.col("k").desc())
     want = df.select("*", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("nxt"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
@@ -53,11 +53,12 @@ def test_newest_per_key_prefers_non_null_then_descending(spark):
     assert got == [("a", 2, "z"), ("b", None, "w")]
 
 
-def test_neighbours_and_positions_across_buckets(spark):
+@pytest.mark.parametrize("buckets", [1, 6])
+def test_neighbours_and_positions_across_buckets(spark, buckets):
     # Made-up rows: group 0 holds a third of all rows.
     df = spark.range(2000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40).alias("c"),
                                   F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
-    got = neighbour_values(df, ["c"], [(F.col("k"), False)], "v", "prev", "nxt", position="pos", buckets=6)
+    got = neighbour_values(df, ["c"], [(F.col("k"), False)], "v", "prev", "nxt", position="pos", buckets=buckets)
     w = Window.partitionBy("c").orderBy("k")
     want = df.select("*", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("nxt"),
                      F.row_number().over(w).cast("int").alias("pos"))

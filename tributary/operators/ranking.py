@@ -42,6 +42,15 @@ def _ascending_parts(df: DataFrame, order: Sequence[tuple[str, bool]]) -> list[C
     return parts
 
 
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for ordering ``df``: its estimated size over the bytes one task should sort.
+
+    The count only balances the work; the optimizer's size estimate decides
+    it without a pass over the data.
+    """
+    return max(1, min(MAX_BUCKETS, math.ceil(_estimated_bytes(df) / BYTES_PER_BUCKET)))
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (no job runs)."""
     try:
@@ -80,10 +89,20 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     names = [f"_k{i}" for i in range(len(order))]
     keyed = df.select("*", *[c.alias(n) for c, n in zip(_ascending_parts(df, order), names)])
     if buckets is None:
-        # The bucket count only balances the work; the optimizer's size
-        # estimate decides it without a pass over the data.
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(_estimated_bytes(keyed) / BYTES_PER_BUCKET)))
-    n_rows = keyed.count() if buckets > 1 else 0
+        buckets = bucket_count(keyed)
+    if buckets == 1:
+        # Small enough for one sorted task (by the size estimate): a plain
+        # ordered window gives the same numbers with fewer stages.
+        whole = Window.orderBy(*names)
+        if weight is None:
+            out = keyed.withColumn(row_number_col, F.row_number().over(whole).cast("long"))
+        else:
+            out = keyed.withColumn(row_number_col, F.sum(weight).over(
+                whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        if rank_on and rank_col:
+            out = out.withColumn(rank_col, F.rank().over(Window.orderBy(*names[:len(rank_on)])).cast("long"))
+        return out.drop(*names)
+    n_rows = keyed.count()
     bounds = _boundaries(keyed, names, n_rows, buckets) if buckets > 1 else []
     if bounds:
         key = F.struct(*[F.col(n) for n in names])
