@@ -8,6 +8,8 @@ the wall clock everywhere.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -396,22 +398,37 @@ def sales_fact_current_rows(items: DataFrame, orders: DataFrame, dates: DataFram
     return joined.withColumn("customer_sk", F.coalesce("customer_sk", F.lit(0).cast("long"))).select(*FACT_COLUMNS)
 
 
+def _concurrently(steps: dict) -> dict:
+    """Run independent table builds as concurrent Spark jobs; the Spark driver only schedules them."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_dimensions(spark: SparkSession, tables_dir: str, as_of: str, store: TableStore) -> dict[str, DataFrame]:
-    """Silver tables and dimensions for one ``as_of``, each committed to the store."""
+    """Silver tables and dimensions for one ``as_of``, each committed to the store.
+
+    Builds that do not depend on each other run as concurrent jobs, in three
+    stages: the silver tables and the customer history; then the snapshot,
+    product and date dimensions; the caller then loads the fact.
+    """
     t = Tables(spark, tables_dir)
-    out = {}
-    out["orders"] = store.commit("orders_clean", hash_upsert(store.read("orders_clean"),
-                                                             stage_orders(t.raw_orders, as_of), ["order_id"]))
-    out["items"] = store.commit("order_items_clean", hash_upsert(
-        store.read("order_items_clean"), stage_order_items(t.raw_order_items, as_of), ["order_id", "product_id"]))
-    out["products_clean"] = store.commit("products_clean", hash_upsert(
-        store.read("products_clean"), stage_products(t.raw_products), ["product_id"]))
-    out["history"] = store.commit("dim_customer_scd",
-                                  customer_history_after(t.raw_customers, store.read("dim_customer_scd"), as_of))
-    out["snapshot"] = store.commit("dim_cliente", current_snapshot(out["history"]))
-    out["products"] = store.commit("dim_produto",
-                                   product_dimension_next(out["products_clean"], store.read("dim_produto")))
-    out["dates"] = store.commit("dim_tempo", date_dimension(out["orders"], "order_date"))
+    out = _concurrently({
+        "orders": lambda: store.commit("orders_clean", hash_upsert(
+            store.read("orders_clean"), stage_orders(t.raw_orders, as_of), ["order_id"])),
+        "items": lambda: store.commit("order_items_clean", hash_upsert(
+            store.read("order_items_clean"), stage_order_items(t.raw_order_items, as_of), ["order_id", "product_id"])),
+        "products_clean": lambda: store.commit("products_clean", hash_upsert(
+            store.read("products_clean"), stage_products(t.raw_products), ["product_id"])),
+        "history": lambda: store.commit("dim_customer_scd", customer_history_after(
+            t.raw_customers, store.read("dim_customer_scd"), as_of)),
+    })
+    out.update(_concurrently({
+        "snapshot": lambda: store.commit("dim_cliente", current_snapshot(out["history"])),
+        "products": lambda: store.commit("dim_produto", product_dimension_next(
+            out["products_clean"], store.read("dim_produto"))),
+        "dates": lambda: store.commit("dim_tempo", date_dimension(out["orders"], "order_date")),
+    }))
     return out
 
 
