@@ -75,11 +75,11 @@ def test_high_watermark_strictly_newer(spark, tmp_path):
 def test_station_stats_rounds_half_away_from_zero(spark, tmp_path):
     # Made-up readings for the test, including names with blanks and accents.
     path = tmp_path / "m.txt"
-    path.write_text("Øslo;0.1\nØslo;0.2\nSão Paulo ;-0.1\nSão Paulo ;-0.2\nabc;99.9\nabc;-99.9\nabc;0.0\n",
-                    encoding="utf-8")
+    path.write_text("Øslo;0.1\nØslo;0.2\nSão Paulo ;-0.1\nSão Paulo ;-0.2\nabc;99.9\nabc;-99.9\nabc;0.0\n"
+                    "a;b;1.5\nbad;x\n", encoding="utf-8")
     rows = [tuple(r) for r in exports.station_stats(spark, str(path)).collect()]
-    assert [r[0] for r in rows] == ["São Paulo ", "abc", "Øslo"]
-    assert [r[4] for r in rows] == ["-0.2/-0.2/-0.1", "-99.9/0.0/99.9", "0.1/0.2/0.2"]
+    assert [r[0] for r in rows] == ["São Paulo ", "a;b", "abc", "bad", "Øslo"]
+    assert [r[4] for r in rows] == ["-0.2/-0.2/-0.1", "1.5/1.5/1.5", "-99.9/0.0/99.9", "", "0.1/0.2/0.2"]
 
 
 def test_named_view_and_table_sink(spark, tmp_path):

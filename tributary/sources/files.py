@@ -25,6 +25,22 @@ def delimited_scan(spark: SparkSession, path: str, schema: str | T.StructType, s
             .option("quote", "").option("mode", "PERMISSIVE").options(**EXACT_CSV).csv(path))
 
 
+def split_last(spark: SparkSession, path: str, sep: str, schema: str | T.StructType) -> DataFrame:
+    """Two-field text lines split at the last ``sep``, typed to a declared two-column schema.
+
+    The first field keeps everything before the last separator (blanks and
+    any earlier separators included); a value that does not convert to its
+    declared type is null, and a line without the separator is skipped.
+    """
+    fields = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields
+    first, second = fields
+    line = F.col("value")
+    tail = F.substring_index(line, sep, -1)
+    head = F.expr(f"substring(value, 1, length(value) - length(substring_index(value, '{sep}', -1)) - {len(sep)})")
+    return spark.read.text(path).where(F.instr(line, sep) > 0).select(
+        head.try_cast(first.dataType).alias(first.name), tail.try_cast(second.dataType).alias(second.name))
+
+
 def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: str | T.StructType | None = None,
              header: bool = True) -> DataFrame:
     """Headered CSV, plain or compressed; declared types when given, else all text."""
