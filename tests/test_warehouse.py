@@ -102,3 +102,59 @@ def test_nightly_run_reports_every_table(spark, sf001, tmp_path):
     report = {r["table_name"]: r for r in w.nightly_warehouse_run(spark, sf001, warehouse_dir=str(tmp_path)).collect()}
     assert report["fact_vendas"]["rows"] > 0
     assert report["dim_customer_scd"]["violations"] == 0
+
+
+def test_partition_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    import os
+
+    from tributary.sources.store import upsert_partitions
+
+    # Made-up fact rows for the test: key k in date partition d.
+    schema = "k long, d int, v string"
+    path = str(tmp_path / "fact")
+    upsert_partitions(spark, path, spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 2, "c")], schema),
+                      ["k"], "d", str(tmp_path / "s1"))
+    untouched = sorted(os.listdir(tmp_path / "fact" / "d=2"))
+    # Key 2 moves to partition 3 and key 1 changes; partition 2 is not touched.
+    out = upsert_partitions(spark, path, spark.createDataFrame([(1, 1, "a2"), (2, 3, "b2")], schema),
+                            ["k"], "d", str(tmp_path / "s2"))
+    assert sorted(tuple(r) for r in out.select("k", "d", "v").collect()) == [(1, 1, "a2"), (2, 3, "b2"), (3, 2, "c")]
+    assert sorted(os.listdir(tmp_path / "fact" / "d=2")) == untouched
+    again = upsert_partitions(spark, path, spark.createDataFrame([(1, 1, "a2"), (2, 3, "b2")], schema),
+                              ["k"], "d", str(tmp_path / "s3"))
+    assert sorted(tuple(r) for r in again.select("k", "d", "v").collect()) == [(1, 1, "a2"), (2, 3, "b2"), (3, 2, "c")]
+
+
+def test_sales_fact_second_run_changes_nothing(spark, sf001, tmp_path):
+    root = str(tmp_path / "wh")
+    first = sorted(tuple(r) for r in w.sales_fact_load(spark, sf001, warehouse_dir=root).collect())
+    second = sorted(tuple(r) for r in w.sales_fact_load(spark, sf001, warehouse_dir=root).collect())
+    assert first == second and len(first) > 0
+
+
+def test_partition_upsert_when_a_partition_empties(spark, tmp_path):
+    from tributary.sources.store import upsert_partitions
+
+    # Made-up rows: the only row of partition 1 moves to partition 2.
+    schema = "k long, d int, v string"
+    path = str(tmp_path / "fact")
+    upsert_partitions(spark, path, spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], schema), ["k"], "d",
+                      str(tmp_path / "s1"))
+    out = upsert_partitions(spark, path, spark.createDataFrame([(1, 2, "a2")], schema), ["k"], "d",
+                            str(tmp_path / "s2"))
+    assert sorted(tuple(r) for r in out.select("k", "d", "v").collect()) == [(1, 2, "a2"), (2, 2, "b")]
+
+
+def test_items_guard_names_every_failing_rule(spark):
+    from tributary.operators.quality import ContractViolation
+
+    # Made-up landed items for the test: one clean row, one with several defects.
+    cols = "order_item_id string, order_id string, product_id string, quantity string, unit_price string, " \
+           "discount_amount string, promotion_id string, updated_at string"
+    good = spark.createDataFrame([("I1", "O1", "P1", " 3", "12,50", "1.00", None, "2025-12-01")], cols)
+    assert w.guard_order_items(good) is good
+    bad = spark.createDataFrame([("I2", None, "P1", "x", "-1", "5", None, "31/02/2025")], cols)
+    with pytest.raises(ContractViolation) as err:
+        w.guard_order_items(good.unionByName(bad))
+    for rule in ("null_order_id", "quantity_type", "price_range", "discount_range", "updated_at_type"):
+        assert rule in str(err.value)

@@ -19,7 +19,7 @@ from ..operators.sequence import neighbour_values
 from ..operators.warehouse import (OPEN_END, UNKNOWN_START, assign_surrogate_keys, hash_upsert, lookback,
                                    lookback_start, max_key, scd2_apply, with_unknown_member)
 from ..session import new_work_dir
-from ..sources.store import TableStore
+from ..sources.store import TableStore, upsert_partitions
 from ..tables import Tables
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -434,11 +434,16 @@ def build_dimensions(spark: SparkSession, tables_dir: str, as_of: str, store: Ta
 
 def sales_fact_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                     warehouse_dir: str | None = None) -> DataFrame:
-    """Item-grain sales fact of the last 60 days, written partitioned by order date."""
+    """Item-grain sales fact of the last 60 days, upserted into the fact partitioned by order date.
+
+    Only the date partitions the batch touches are rewritten.
+    """
     store = _store(spark, warehouse_dir)
     d = build_dimensions(spark, tables_dir, as_of, store)
     fact = sales_fact(d["items"], d["orders"], d["dates"], d["products"], d["history"], as_of)
-    return store.commit("fact_vendas", fact, partition_by=["date_key"]).select(*FACT_COLUMNS)
+    staging = new_work_dir(spark, "fact-staging")
+    return upsert_partitions(spark, f"{store.root}/fact_vendas", fact, ["order_id", "product_id"], "date_key",
+                             staging).select(*FACT_COLUMNS)
 
 
 def sales_fact_current(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -748,6 +753,16 @@ def order_items_checks(df: DataFrame) -> DataFrame:
     return schema_rows.unionByName(value_rows.select("r.*")).withColumn("passed", F.col("failures") == 0)
 
 
+def guard_order_items(df: DataFrame) -> DataFrame:
+    """Stop a load step when any rule of the landed order-items contract fails, naming every failure."""
+    from ..operators.quality import ContractViolation
+
+    failed = order_items_checks(df).where(~F.col("passed")).collect()
+    if failed:
+        raise ContractViolation("; ".join(f"{r['rule']}: {r['failures']}" for r in failed))
+    return df
+
+
 def order_items_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate landed order items against the declared contract; all failures reported together."""
     return order_items_checks(Tables(spark, tables_dir).raw_order_items)
@@ -827,8 +842,9 @@ def nightly_warehouse_run(spark: SparkSession, tables_dir: str, as_of: str = DEF
     scd = scd2_violations(d["history"]).collect()[0]
     alerts = {r["table_name"]: r["violations"] for r in checks}
     alerts["dim_customer_scd"] = scd["violations"]
-    fact = store.commit("fact_vendas", sales_fact(d["items"], d["orders"], d["dates"], d["products"],
-                                                  d["history"], as_of), partition_by=["date_key"])
+    fact = upsert_partitions(spark, f"{store.root}/fact_vendas",
+                             sales_fact(d["items"], d["orders"], d["dates"], d["products"], d["history"], as_of),
+                             ["order_id", "product_id"], "date_key", new_work_dir(spark, "fact-staging"))
     daily = store.commit("vw_vendas_diarias", daily_sales(fact, d["dates"]))
     by_state = store.commit("vw_receita_por_estado", state_revenue(fact, d["dates"], d["history"]))
     tables = {"orders_clean": d["orders"], "order_items_clean": d["items"], "products_clean": d["products_clean"],

@@ -62,3 +62,41 @@ class TableStore:
         path = f"{self.root}/{name}"
         df.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], partition_col: str,
+                      staging: str) -> DataFrame:
+    """Upsert ``rows`` by ``keys`` into a table partitioned by ``partition_col``, rewriting only touched partitions.
+
+    Touched partitions are those the new rows fall in plus those where a key
+    lived before (a row that moved to another date leaves its old partition).
+    Their next state (stored rows not replaced, plus the new rows) is written
+    to ``staging`` first and then swapped in with dynamic partition overwrite,
+    so the table is never rewritten while it is being read and other
+    partitions are not touched.  Running again with the same rows rewrites
+    the same partitions with the same content.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        rows.write.partitionBy(partition_col).parquet(path)
+        return spark.read.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    moved_from = stored.join(rows.select(*keys), keys, "left_semi").select(partition_col)
+    touched = rows.select(partition_col).union(moved_from).distinct()
+    kept = (stored.join(touched, partition_col, "left_semi").join(rows.select(*keys), keys, "left_anti"))
+    next_parts = kept.unionByName(rows)
+    emptied = touched.join(next_parts.select(partition_col).distinct(), partition_col, "left_anti").limit(1)
+    if emptied.count():
+        # A partition would lose all its rows, which a partition overwrite
+        # cannot express: rewrite the whole next state instead.
+        whole = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+        whole.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
+         .partitionBy(partition_col).parquet(path))
+        return spark.read.schema(rows.schema).parquet(path)
+    next_parts.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
