@@ -68,3 +68,12 @@ def test_marts_build_in_order(spark, sf001, tmp_path):
     gold = spark.read.parquet(str(tmp_path / "precos_competitividade"))
     _, rows = duck(sf001, m.PRICE_COMPETITIVENESS_SQL)
     assert gold.count() == len(rows)
+
+
+def test_inferred_contract_passes_on_its_table(spark, sf001):
+    from tributary.operators.quality import Contract, check_contract
+    from tributary.tables import Tables
+
+    inferred = m.infer_contract(spark, sf001).collect()
+    report = check_contract(Tables(spark, sf001).shop_sales, Contract.from_inferred(inferred)).collect()
+    assert report and all(r["passed"] for r in report)
