@@ -112,14 +112,14 @@ def file_inventory(spark: SparkSession, prefix: str, glob: str = "*") -> DataFra
     return listing.select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
-def write_partitioned_by(df: DataFrame, path: str, col: str, spread: Sequence[str] = ()) -> None:
+def write_partitioned_by(df: DataFrame, path: str, col: str) -> None:
     """Write one folder per value of ``col``.
 
-    Rows are range-partitioned on ``col`` (plus ``spread`` columns, which let
-    a busy value span several tasks), so each task writes files for a narrow
-    band of values instead of every task writing a small file per value.
+    A rebalance hint on ``col`` lets adaptive execution gather each value's
+    rows into few files and split a very busy value over several tasks,
+    instead of every task writing a small file per value.
     """
-    df.repartitionByRange(col, *spread).write.mode("overwrite").partitionBy(col).parquet(path)
+    df.hint("rebalance", col).write.mode("overwrite").partitionBy(col).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, key: str, spread: Sequence[str] = (),

@@ -80,7 +80,7 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: lis
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        rows.write.partitionBy(partition_col).parquet(path)
+        rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     moved_from = stored.join(rows.select(*keys), keys, "left_semi").select(partition_col)
@@ -92,11 +92,11 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: lis
         # A partition would lose all its rows, which a partition overwrite
         # cannot express: rewrite the whole next state instead.
         whole = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        whole.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        whole.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
          .partitionBy(partition_col).parquet(path))
         return spark.read.schema(rows.schema).parquet(path)
-    next_parts.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    next_parts.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
     return spark.read.schema(rows.schema).parquet(path)
