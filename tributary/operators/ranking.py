@@ -107,9 +107,9 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     if bounds:
         key = F.struct(*[F.col(n) for n in names])
         fields = keyed.select(key.alias("k")).schema["k"].dataType.fields
-        literal = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                       for v, f in zip(b, fields)]) for b in bounds])
-        bucket = F.size(F.filter(literal, lambda b: b <= key))
+        literals = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
+                    for b in bounds]
+        bucket = _bucket_search(key, literals, 0, len(literals))
     else:
         bucket = F.lit(0)
     keyed = keyed.withColumn("_b", bucket.cast("int"))
@@ -149,6 +149,19 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     return out.drop("_b", "_rn", "_off", *names)
 
 
+def _bucket_search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Bucket of ``key`` among sorted boundaries: the number of boundaries <= key.
+
+    A balanced tree of comparisons, so a row costs about log2(buckets)
+    comparisons; bucket i + 1 starts at boundary i.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bounds[mid], _bucket_search(key, bounds, lo, mid)) \
+        .otherwise(_bucket_search(key, bounds, mid + 1, hi))
+
+
 def ntile_from_position(position: Column, total: Column, n: int) -> Column:
     """SQL ``NTILE(n)`` from a 1-based position and the row count.
 
