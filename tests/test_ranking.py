@@ -22,8 +22,9 @@ def test_positions_and_ranks_match_single_window(spark, tied, buckets):
     assert a.count() == b.count()
 
 
-def test_ntile_matches_sql(spark, tied):
-    a = with_ntile(tied, [("k", False)], 5, "t")
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_ntile_matches_sql(spark, tied, buckets):
+    a = with_ntile(tied, [("k", False)], 5, "t", buckets=buckets)
     b = tied.select("*", F.ntile(5).over(Window.orderBy("k")).alias("t"))
     assert a.exceptAll(b).count() == 0
 

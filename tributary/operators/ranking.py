@@ -176,9 +176,18 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
         .cast("int")
 
 
-def with_ntile(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, col: str) -> DataFrame:
-    """Add ``NTILE(n)`` over a total order as column ``col``, distributed."""
-    numbered = global_positions(df, order, row_number_col="_pos")
+def with_ntile(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, col: str,
+               buckets: int | None = None) -> DataFrame:
+    """Add ``NTILE(n)`` over a total order as column ``col``, distributed.
+
+    Below one bucket (by the size estimate) this is SQL ``NTILE`` over one
+    ordered window; otherwise positions come from :func:`global_positions`
+    and the row count from their maximum.
+    """
+    if (buckets or bucket_count(df)) == 1:
+        ordered = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+        return df.withColumn(col, F.ntile(n).over(Window.orderBy(*ordered)).cast("int"))
+    numbered = global_positions(df, order, row_number_col="_pos", buckets=buckets)
     total = numbered.groupBy().agg(F.max("_pos").alias("_total"))
     return (numbered.crossJoin(F.broadcast(total))
             .withColumn(col, ntile_from_position(F.col("_pos"), F.col("_total"), n))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ratio
-from ..operators.ranking import global_positions, ntile_from_position
+from ..operators.ranking import with_ntile
 from ..operators.sequence import neighbour_values
 from ..session import new_work_dir
 from ..tables import Tables
@@ -114,13 +114,9 @@ def customer_revenue_quintiles(spark: SparkSession, tables_dir: str, groups: int
     revenue = (customer_revenue(t)
                .join(t.customer.select("c_custkey", "c_name"), F.col("o_custkey") == F.col("c_custkey"))
                .select("c_custkey", "c_name", "receita"))
-    numbered = global_positions(revenue, [("receita", True), ("c_custkey", False)],
-                                row_number_col="_pos")
-    total = revenue.agg(F.count("*").alias("_total"))
-    return (numbered.crossJoin(F.broadcast(total))
-            .select("c_custkey", "c_name", "receita",
-                    ntile_from_position(F.col("_pos"), F.col("_total"), groups).alias("grupo"))
-            .withColumn("marketing", F.col("grupo") >= marketing_from))
+    grouped = with_ntile(revenue, [("receita", True), ("c_custkey", False)], groups, "grupo")
+    return grouped.select("c_custkey", "c_name", "receita", "grupo").withColumn(
+        "marketing", F.col("grupo") >= marketing_from)
 
 
 CUSTOMER_REVENUE_QUINTILES_SQL = """
