@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import use_utc
+from .session import ship_package, use_utc
 
 
 class Tables:
@@ -17,6 +17,7 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
         use_utc(spark)
+        ship_package(spark)
 
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"
