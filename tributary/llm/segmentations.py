@@ -184,7 +184,8 @@ class Lattice:
             at = at + pick + 1
             on = at < ends
             index, at, ends, step = index[on], at[on], ends[on], step + 1
-        columns = [np.concatenate(c) if taken else np.zeros(0) for c in (zip(*taken) if taken else [()] * 4)]
+        taken.append((*np.zeros((3, 0), dtype=np.int64), np.zeros(0)))
+        columns = [np.concatenate(c) for c in zip(*taken)]
         order = np.argsort(columns[0], kind="stable")
         return dict(zip(("index", "at", "size", "share"), (c[order] for c in columns)))
 
@@ -248,7 +249,8 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
             share[i] = lattice.shares[tokens["at"][i], lengths].sum()
         with np.errstate(divide="ignore"):
             location = sums[:-1] - sums[offsets[0]][text_of] + np.log(np.maximum(1 - share, 0) * (share < 1 - 1e-15))
-        noise = _uniform(seeds[text_of], tokens["word"] - first[text_of], tokens["at"], 29 + number)
+        within = tokens["at"] - lattice.starts[words[tokens["word"]]]
+        noise = _uniform(seeds[text_of], tokens["word"] - first[text_of], within, 29 + number)
         bound = np.where(tokens["fresh"], _bound(location, ceiling[text_of], noise), -np.inf)
         drawn = {**tokens, "bound": bound, "offsets": offsets}
         draws.append(drawn)
