@@ -26,7 +26,7 @@ SHARD_BYTES = 12_000_000
 PART_CHARS = 6_000_000
 KEY_BYTES = 7
 _FACTORS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_PACKED = "shard int, keys binary, docs binary, runs binary, places binary"
+_PACKED = "keys binary, docs binary, runs binary, places binary"
 
 
 def window_hashes(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,83 +103,110 @@ def _packed_windows(ids: list[int], texts: list[str | None], width: int, shards:
         yield _pack(int(others[part[0]] % np.uint64(shards)), keys[part], docs[part], places[part])
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Documents and places of the windows in a shard that an earlier document holds."""
-    keys, docs, places, known = [], [], [], []
-    for row in zip(*(table[c].to_pylist() for c in ("keys", "docs", "runs", "places"))):
-        key, doc, place = _unpack(*row)
-        if len(key):
-            keys.append(key)
-            docs.append(doc)
-            places.append(place)
-        else:
-            known.append((doc, place))
-    if keys:
-        keys, docs, places = map(np.concatenate, (keys, docs, places))
-        order = np.lexsort((docs, keys))
-        keys, docs, places = keys[order], docs[order], places[order]
-        first = np.append(True, keys[1:] != keys[:-1])
-        later = docs > docs[np.maximum.accumulate(np.where(first, np.arange(len(docs)), 0))]
-        known.append((docs[later], places[later]))
-    docs, places = (np.concatenate(c) for c in zip(*known))
-    order = np.argsort(docs, kind="stable")
-    docs, places = docs[order], places[order].astype(np.uint32)
-    ids, starts = np.unique(docs, return_index=True)
-    return pa.Table.from_arrays([pa.array(ids, pa.int64()), pa.array([p.tobytes() for p in np.split(places, starts[1:])][:len(ids)], pa.binary())],
-                                ["id", "places"])
-
-
-def repeated_windows(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``id`` and ``places`` (packed 32-bit word positions): windows that start in a document with a smaller id.
-
-    A document may have several rows, one from each shard.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(int(size // shard_bytes) + 1, shuffle_partitions(docs.sparkSession))
-
+def _bucket(doc_id, buckets: int):
+    """Column: the group in which a document is finished."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
+
+
+def _buckets(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The same for an array of ids."""
+    data = ids.astype(np.int64).tobytes()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(data[i:i + 8], 42) for i in range(0, len(data), 8)), np.uint64, len(ids))
+    return hashes.view(np.int64) % buckets
+
+
+def _repeats(buckets: int):
+    """Documents and places of the windows in a shard that an earlier document holds, packed by bucket."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, docs, places, known = [], [], [], [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for row in zip(*(table[c].to_pylist() for c in ("keys", "docs", "runs", "places"))):
+            key, doc, place = _unpack(*row)
+            if len(key):
+                keys.append(key)
+                docs.append(doc)
+                places.append(place)
+            else:
+                known.append((doc, place))
+        if keys:
+            keys, docs, places = map(np.concatenate, (keys, docs, places))
+            order = np.lexsort((docs, keys))
+            keys, docs, places = keys[order], docs[order], places[order]
+            first = np.append(True, keys[1:] != keys[:-1])
+            later = docs > docs[np.maximum.accumulate(np.where(first, np.arange(len(docs)), 0))]
+            known.append((docs[later], places[later]))
+        docs, places = (np.concatenate(c) for c in zip(*known))
+        ids, at = np.unique(docs, return_inverse=True)
+        bucket = _buckets(ids, buckets)[at]
+        order = np.lexsort((places, docs, bucket))
+        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+        rows = [_pack(int(bucket[p[0]]), np.zeros(0, np.uint64), docs[p], places[p]) for p in np.split(order, cuts) if len(p)]
+        return _table(rows, "bucket")
+
+    return run
+
+
+def _table(rows: list[tuple], first: str) -> pa.Table:
+    columns = zip(*rows) if rows else [()] * 5
+    return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32()] + [pa.binary()] * 4)],
+                                [first, "keys", "docs", "runs", "places"])
+
+
+def repeated_windows(docs: DataFrame, shards: int, width: int = WIDTH) -> DataFrame:
+    """Places of the windows that start in a document with a smaller id, packed by ``bucket`` of documents."""
     def run(batches):
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             part = np.cumsum([len(t or "") for t in texts]) // PART_CHARS
             for places in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(part)) + 1):
                 if len(places):
-                    rows = list(_packed_windows([ids[i] for i in places], [texts[i] for i in places], width, shards))
-                    columns = zip(*rows) if rows else [()] * 5
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32()] + [pa.binary()] * 4)],
-                                                     ["shard", "keys", "docs", "runs", "places"])
-
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-            .mapInArrow(run, _PACKED).groupBy("shard").applyInArrow(_repeats, "id long, places binary"))
-
-
-def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+                    rows = _packed_windows([ids[i] for i in places], [texts[i] for i in places], width, shards)
+                    yield from _table(list(rows), "shard").to_batches()
+
+    return (docs.filter("doc_id is not null").mapInArrow(run, f"shard int, {_PACKED}")
+            .groupBy("shard").applyInArrow(_repeats(shards), f"bucket int, {_PACKED}"))
+
+
+def _without(width: int):
+    """Texts of a bucket of documents without the words under the given windows."""
+    def run(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        places: dict[int, list[np.ndarray]] = {}
+        for row in zip(*(repeats[c].to_pylist() for c in ("keys", "docs", "runs", "places"))):
+            _, ids, at = _unpack(*row)
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            for doc, part in zip(ids[starts].tolist(), np.split(at, starts[1:])):
+                places.setdefault(doc, []).append(part)
+        found = []
+        for doc, text in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
+            words = (text or "").encode("utf-8", "replace").split()
+            kept = words
+            if doc in places:
+                at = np.concatenate(places[doc])
+                size = len(words) + 1
+                gone = np.cumsum(np.bincount(at, minlength=size) - np.bincount(at + width, minlength=size)).tolist()
+                kept = [w for w, g in zip(words, gone) if not g]
+            found.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        columns = zip(*found) if found else [()] * 3
+        return pa.Table.from_arrays([docs["doc_id"], *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string())))],
+                                    ["doc_id", "n_words", "n_removed", "text"])
+
+    return run
+
+
+def without_repeats(docs: DataFrame, width: int = WIDTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words joined by single spaces.
 
     Words are split at ASCII white space and compared as they are.  Windows are
     judged on the input, not on what is left.  A null text has no words; texts
     shorter than a window, and rows with a null id, keep all words.  Repeated
-    rows do not remove each other.
+    rows do not remove each other.  There is a shard for about every
+    ``shard_bytes`` of text, so tasks stay the same size as the corpus grows.
     """
-    places = repeated_windows(docs, width).groupBy("id").agg(F.collect_list("places").alias("places"))
-    rows = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .join(places, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "places"))
-
-    def run(batches):
-        for batch in batches:
-            found = []
-            for text, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = (text or "").encode("utf-8", "replace").split()
-                kept = words
-                if packed:
-                    at = np.frombuffer(b"".join(packed), np.uint32)
-                    change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + width, minlength=len(words) + 1)
-                    kept = [w for w, gone in zip(words, np.cumsum(change).tolist()) if not gone]
-                found.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            n_words, n_removed, texts = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                                              pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
-
-    return rows.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(size // shard_bytes) + 1, shuffle_partitions(docs.sparkSession))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (rows.withColumn("bucket", _bucket("doc_id", shards)).groupBy("bucket")
+            .cogroup(repeated_windows(rows, shards, width).groupBy("bucket"))
+            .applyInArrow(_without(width), "doc_id long, n_words long, n_removed long, text string"))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
