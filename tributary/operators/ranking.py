@@ -11,18 +11,16 @@ bucket.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_work_dir
+
 # How many sort keys the boundary sample draws per bucket.
 SAMPLE_PER_BUCKET = 40
-# Target input bytes per bucket; a bucket is sorted by one task.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -43,20 +41,8 @@ def _ascending_parts(df: DataFrame, order: Sequence[tuple[str, bool]]) -> list[C
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Buckets for ordering ``df``: its estimated size over the bytes one task should sort.
-
-    The count only balances the work; the optimizer's size estimate decides
-    it without a pass over the data.
-    """
-    return max(1, min(MAX_BUCKETS, math.ceil(_estimated_bytes(df) / BYTES_PER_BUCKET)))
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job runs)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # an estimate is optional; fall back to counting
-        return df.count() * 64
+    """Buckets for ordering ``df``: as many as the session has shuffle partitions, each sorted by one task."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _boundaries(keyed: DataFrame, names: list[str], n_rows: int, buckets: int) -> list[tuple]:
@@ -90,18 +76,10 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     keyed = df.select("*", *[c.alias(n) for c, n in zip(_ascending_parts(df, order), names)])
     if buckets is None:
         buckets = bucket_count(keyed)
-    if buckets == 1:
-        # Small enough for one sorted task (by the size estimate): a plain
-        # ordered window gives the same numbers with fewer stages.
-        whole = Window.orderBy(*names)
-        if weight is None:
-            out = keyed.withColumn(row_number_col, F.row_number().over(whole).cast("long"))
-        else:
-            out = keyed.withColumn(row_number_col, F.sum(weight).over(
-                whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        if rank_on and rank_col:
-            out = out.withColumn(rank_col, F.rank().over(Window.orderBy(*names[:len(rank_on)])).cast("long"))
-        return out.drop(*names)
+    # Stored once, so that boundaries, sizes and positions come from the same rows.
+    path = f"{new_work_dir(df.sparkSession, 'ordered')}/rows"
+    keyed.write.parquet(path)
+    keyed = df.sparkSession.read.schema(keyed.schema).parquet(path)
     n_rows = keyed.count()
     bounds = _boundaries(keyed, names, n_rows, buckets) if buckets > 1 else []
     if bounds:
@@ -180,13 +158,9 @@ def with_ntile(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, col: st
                buckets: int | None = None) -> DataFrame:
     """Add ``NTILE(n)`` over a total order as column ``col``, distributed.
 
-    Below one bucket (by the size estimate) this is SQL ``NTILE`` over one
-    ordered window; otherwise positions come from :func:`global_positions`
-    and the row count from their maximum.
+    Positions come from :func:`global_positions` and the row count from their
+    maximum.
     """
-    if (buckets or bucket_count(df)) == 1:
-        ordered = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
-        return df.withColumn(col, F.ntile(n).over(Window.orderBy(*ordered)).cast("int"))
     numbered = global_positions(df, order, row_number_col="_pos", buckets=buckets)
     total = numbered.groupBy().agg(F.max("_pos").alias("_total"))
     return (numbered.crossJoin(F.broadcast(total))

@@ -22,7 +22,7 @@ def part_catalogue_search(spark: SparkSession, tables_dir: str, name_like: str =
     whose type matches a whole-string pattern, with a price band (above 1500, above 1000, else)."""
     p = Tables(spark, tables_dir).part
     cond = (F.lower("p_name").like(name_like.lower()) & F.col("p_brand").isin(*brands)
-            & F.col("p_size").between(*sizes) & F.col("p_type").rlike(f"^(?:{type_pattern})$"))
+            & F.col("p_size").between(*sizes) & F.col("p_type").rlike(rf"\A(?:{type_pattern})\z"))
     band = F.when(F.col("p_retailprice") > 1500, "alto").when(F.col("p_retailprice") > 1000, "medio") \
         .otherwise("baixo")
     return p.where(cond).select("p_partkey", "p_name", "p_brand", "p_type", "p_size", "p_retailprice",

@@ -9,7 +9,6 @@ one per line.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,9 +74,11 @@ def annual_revenue(spark: SparkSession, tables_dir: str, year: int = 1997) -> Da
     Parquet scan as a pushed filter.
     """
     t = Tables(spark, tables_dir)
-    start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    orders = t.orders.where((F.col("o_orderdate") >= F.lit(start))
-                            & (F.col("o_orderdate") < F.lit(end))).select("o_orderkey")
+    # Text bounds take the column's own type: a Python datetime would be read
+    # in the time zone of the machine that runs this.
+    kind = t.orders.schema["o_orderdate"].dataType
+    start, end = (F.lit(f"{y:04d}-01-01").cast(kind) for y in (year, year + 1))
+    orders = t.orders.where((F.col("o_orderdate") >= start) & (F.col("o_orderdate") < end)).select("o_orderkey")
     # Lines meet the year's orders before any aggregation: with a shuffle
     # join, Spark derives a runtime filter from the selective orders side and
     # drops other years' lines at the scan.

@@ -114,9 +114,18 @@ def monthly_sales_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         prev.alias("receita_anterior")).select(
         "ano", "mes", "receita", "receita_anterior",
         (F.col("receita") - F.col("receita_anterior")).alias("variacao"),
-        F.when(F.col("receita_anterior") != 0,
-               F.round((F.col("receita") - F.col("receita_anterior")) * 100 / F.col("receita_anterior"), 2))
-        .cast("decimal(38,2)").alias("variacao_pct"))
+        F.when(F.col("receita_anterior") != 0, percent_half_up("receita - receita_anterior", "receita_anterior"))
+        .alias("variacao_pct"))
+
+
+def percent_half_up(part: str, whole: str):
+    """``part`` as a percentage of ``whole``, rounded once (half away from zero) to 2 decimals.
+
+    Decimal division would round to its own scale first, so hundredths of a
+    percent are counted in whole numbers instead.
+    """
+    hundredths = f"(abs({part}) * 20000 + abs({whole})) div (2 * abs({whole}))"
+    return F.expr(f"CAST(sign({part}) * sign({whole}) * CAST({hundredths} AS DECIMAL(20,0)) / 100 AS DECIMAL(38,2))")
 
 
 MONTHLY_SALES_CHANGE_SQL = """

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import TIMESTAMP_LAYOUTS, hash_text, parse_decimal, parse_timestamp, row_hash
+from ..functions.parsing import TIMESTAMP_LAYOUTS, hash_text, parse_decimal, parse_timestamp, row_hash, strip_blank
 from ..operators.ranking import newest_per_key
 from ..operators.sequence import neighbour_values
 from ..operators.warehouse import (OPEN_END, UNKNOWN_START, assign_surrogate_keys, hash_upsert, lookback,
@@ -675,7 +675,7 @@ RAW_ORDERS_PROFILE_SQL = " UNION ALL ".join(
     for c in ["order_id", "customer_id", "order_date", "order_status", "total_amount"])
 
 
-EMAIL_SHAPE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_SHAPE = r"\A[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
 def quarantine_rules() -> list[tuple[str, Column]]:
@@ -683,7 +683,7 @@ def quarantine_rules() -> list[tuple[str, Column]]:
     return [
         ("email", F.col("email").isNull() | ~F.lower("email").rlike(EMAIL_SHAPE)),
         ("state", F.col("state").isNull() | ~F.col("state").isin(*STATE_CODES)),
-        ("city", F.col("city").isNull() | (F.trim("city") == "")),
+        ("city", F.col("city").isNull() | (strip_blank("city") == "")),
         ("id", F.col("customer_id").isNull()),
     ]
 
@@ -722,21 +722,24 @@ ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_pri
                 "promotion_id", "updated_at"]
 
 
+def _number(column: str, comma: bool = False) -> Column:
+    """Text in plain number form as a double, else null; a bare cast would also take ``NaN``, ``12f`` or ``5d``."""
+    text = F.trim(F.replace(F.col(column), F.lit(","), F.lit(".")) if comma else F.col(column))
+    return F.when(text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), text.try_cast("double"))
+
+
 def order_items_checks(df: DataFrame) -> DataFrame:
     """Every rule of the landed order-items contract with its failure count, in one pass."""
     present = set(df.columns)
     missing = [c for c in ITEM_COLUMNS if c not in present]
     extra = [c for c in df.columns if c not in ITEM_COLUMNS]
-    if missing:
-        raise ValueError(f"missing columns: {missing}")
-    qty = F.expr("try_cast(trim(quantity) AS double)")
+    # Rules of an absent column have nothing to count; the column itself is reported.
+    df = df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
+    qty = _number("quantity")
     whole = qty.isNotNull() & (qty == F.floor(qty))
-    price = F.expr("try_cast(trim(replace(unit_price, ',', '.')) AS double)")
-    disc = F.expr("try_cast(trim(replace(discount_amount, ',', '.')) AS double)")
+    price, disc = _number("unit_price", comma=True), _number("discount_amount", comma=True)
     rules = [
-        ("null_order_item_id", F.col("order_item_id").isNull()),
-        ("null_order_id", F.col("order_id").isNull()),
-        ("null_product_id", F.col("product_id").isNull()),
+        *[(f"null_{c}", F.lit(c not in missing) & F.col(c).isNull()) for c in ("order_item_id", "order_id", "product_id")],
         ("quantity_type", F.col("quantity").isNotNull() & ~whole),
         ("quantity_range", whole & ((qty < 1) | (qty > 1000))),
         ("price_type", F.col("unit_price").isNotNull() & price.isNull()),

@@ -82,15 +82,16 @@ def json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFr
     opts = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
     strict = (spark.read.schema("_probe string, _corrupt string").options(**opts).option("multiLine", "true")
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").json(folder)
-              .select("_probe", "_corrupt", F.col("_metadata.file_name").alias("file_name")))
+              .select("_probe", "_corrupt", F.col("_metadata.file_path").alias("path")))
     # Spark rejects a scan whose only needed column is the corrupt-record one,
     # so the probe column stays referenced through a count.
-    bad = (strict.groupBy("file_name").agg(F.max(F.col("_corrupt").isNotNull()).alias("_bad"),
+    bad = (strict.groupBy("path").agg(F.max(F.col("_corrupt").isNotNull()).alias("_bad"),
                                            F.count("_probe").alias("_n"))
-           .where(F.col("_bad") & (F.col("_n") >= 0)).select("file_name"))
+           .where(F.col("_bad") & (F.col("_n") >= 0)).select("path"))
     raw = spark.read.options(**opts).text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
-    checked = raw.join(bad.withColumn("_bad", F.lit(True)), "file_name", "left")
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), "value")
+    # Files in different folders may share a name, so they meet by path.
+    checked = raw.join(bad.withColumn("_bad", F.lit(True)), "path", "left")
     return checked.select("file_name", F.when(F.col("_bad").isNull(), F.try_parse_json("value")).alias("doc"))
 
 

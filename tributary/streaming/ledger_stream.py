@@ -23,7 +23,7 @@ from ..operators.ledger import fold_block
 
 OUTPUT_SCHEMA = ("id long, cliente_id long, realizada_em timestamp, tipo string, valor long, status string, "
                  "saldo_apos long")
-STATE_SCHEMA = "balance double"
+STATE_SCHEMA = "balance long"
 
 
 def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -33,21 +33,21 @@ def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         yield pdf.assign(status="rejected", saldo_apos=None)[
             ["id", "cliente_id", "realizada_em", "tipo", "valor", "status", "saldo_apos"]]
         return
-    balance = state.get[0] if state.exists else float(pdf["_open"].iloc[0])
-    amounts = pdf["valor"].to_numpy(dtype=np.float64, na_value=np.nan)
+    balance = state.get[0] if state.exists else int(pdf["_open"].iloc[0])
+    valid = pdf["valor"].notna().to_numpy()
+    amounts = pdf["valor"].fillna(0).to_numpy(dtype=np.int64)
     debit = (pdf["tipo"] == "d").fillna(False).to_numpy(dtype=bool)
-    valid = ~np.isnan(amounts)
-    accepted, after, balance = fold_block(np.nan_to_num(np.where(debit, -amounts, amounts)), debit, balance,
-                                           float(pdf["_floor"].iloc[0]), valid)
-    state.update((float(balance),))
+    accepted, after, balance = fold_block(np.where(debit, -amounts, amounts), debit, balance,
+                                           int(pdf["_floor"].iloc[0]), valid)
+    state.update((int(balance),))
     out = pdf.assign(status=np.where(accepted, "accepted", "rejected"), saldo_apos=after.astype("int64"))
     yield out[["id", "cliente_id", "realizada_em", "tipo", "valor", "status", "saldo_apos"]]
 
 
 def replay_stream(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Streaming replay: entries (a stream) against the accounts table (static)."""
-    acc = accounts.select(F.col("id").alias("cliente_id"), F.col("saldo").cast("double").alias("_open"),
-                          (-F.col("limite")).cast("double").alias("_floor"))
+    acc = accounts.select(F.col("id").alias("cliente_id"), F.col("saldo").cast("long").alias("_open"),
+                          (-F.col("limite")).cast("long").alias("_floor"))
     joined = entries.select("id", "cliente_id", "realizada_em", "tipo", "valor").join(acc, "cliente_id", "left")
     return joined.groupBy("cliente_id").applyInPandasWithState(
         _apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
