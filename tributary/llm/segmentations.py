@@ -30,6 +30,9 @@ SAMPLES = 2
 MODEL_NAME = "piece_bpe_32k.model"
 BATCH_CHARS = 1 << 20
 SPACE = "▁"
+# Noise lifts a part by less than NOISE_REACH, so parts whose log probability is
+# below FAR are looked at only if no other part reaches FAR + NOISE_REACH.
+FAR, NOISE_REACH = -80.0, 38.0
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _STRIDES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _FILTER_BITS = 22
@@ -242,32 +245,35 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
         sums = np.concatenate([[0.0], np.cumsum(logs)])
         text_of = owner[tokens["word"]]
         # Parts of the remaining space: equal up to a piece, different there.
-        share = tokens["share"].copy()
-        several = np.flatnonzero(tokens["barred"] & (tokens["barred"] - 1))
-        for i in several:
-            lengths = [b for b in range(vocab.longest) if tokens["barred"][i] >> b & 1]
-            share[i] = lattice.shares[tokens["at"][i], lengths].sum()
-        with np.errstate(divide="ignore"):
-            location = sums[:-1] - sums[offsets[0]][text_of] + np.log(np.maximum(1 - share, 0) * (share < 1 - 1e-15))
-        within = tokens["at"] - lattice.starts[words[tokens["word"]]]
-        noise = _uniform(seeds[text_of], tokens["word"] - first[text_of], within, 29 + number)
-        bound = np.where(tokens["fresh"], _bound(location, ceiling[text_of], noise), -np.inf)
-        drawn = {**tokens, "bound": bound, "offsets": offsets}
+        before = sums[:-1] - sums[offsets[0]][text_of]
+
+        def bounds(at, tokens=tokens, before=before, text_of=text_of, ceiling=ceiling, number=number):
+            share = tokens["share"][at]
+            for i in np.flatnonzero(tokens["barred"][at] & (tokens["barred"][at] - 1)):
+                lengths = [b for b in range(vocab.longest) if tokens["barred"][at[i]] >> b & 1]
+                share[i] = lattice.shares[tokens["at"][at[i]], lengths].sum()
+            with np.errstate(divide="ignore"):
+                location = before[at] + np.log(np.maximum(1 - share, 0) * (share < 1 - 1e-15))
+            within = tokens["at"][at] - lattice.starts[words[tokens["word"][at]]]
+            noise = _uniform(seeds[text_of[at]], tokens["word"][at] - first[text_of[at]], within, 29 + number)
+            return _bound(location, ceiling[text_of[at]], noise)
+
+        bound = np.full(len(text_of), -np.inf)
+        near = before > FAR
+        at = np.flatnonzero(tokens["fresh"] & near)
+        bound[at] = bounds(at)
+        far = (np.flatnonzero(tokens["fresh"] & ~near), bounds)
+        drawn = {**tokens, "bound": bound, "offsets": offsets, "far": far}
         draws.append(drawn)
         lengths = offsets[1][rows] - offsets[0][rows]
         yield (rows, _piece_ids(lattice, vocab, tokens), lengths, sums[offsets[1]][rows] - sums[offsets[0]][rows], ceiling[rows])
         # The best part of each text over all draws so far is opened next.
-        best, source, piece = np.full(len(texts), -np.inf), np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
-        for s, d in enumerate(draws):
-            a, b = d["offsets"]
-            some = np.flatnonzero(b > a)
-            if not len(some):
-                continue
-            top = np.maximum.reduceat(d["bound"], a[some])
-            spot = np.flatnonzero(d["bound"] == np.repeat(top, (b - a)[some]))
-            spot = spot[np.unique(owner[d["word"][spot]], return_index=True)[1]]
-            better = top > best[some]
-            best[some[better]], source[some[better]], piece[some[better]] = top[better], s, spot[better]
+        best, source, piece = _best_parts(draws, owner, len(texts))
+        if any((best[owner[d["word"][d["far"][0]]]] < FAR + NOISE_REACH).any() for d in draws):
+            for d in draws:
+                at, bounds_of = d["far"]
+                d["bound"][at], d["far"] = bounds_of(at), (at[:0], bounds_of)
+            best, source, piece = _best_parts(draws, owner, len(texts))
         rows = np.flatnonzero(np.isfinite(best))
         ceiling = best
         if number == k - 1 or not len(rows):
@@ -289,6 +295,22 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
     yield ceiling
 
 
+def _best_parts(draws: list[dict], owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: the highest bound over all parts, the draw it belongs to and the piece that differs there."""
+    best, source, piece = np.full(n, -np.inf), np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    for s, d in enumerate(draws):
+        a, b = d["offsets"]
+        some = np.flatnonzero(b > a)
+        if not len(some):
+            continue
+        top = np.maximum.reduceat(d["bound"], a[some])
+        spot = np.flatnonzero(d["bound"] == np.repeat(top, (b - a)[some]))
+        spot = spot[np.unique(owner[d["word"][spot]], return_index=True)[1]]
+        better = top > best[some]
+        best[some[better]], source[some[better]], piece[some[better]] = top[better], s, spot[better]
+    return best, source, piece
+
+
 def _piece_ids(lattice: Lattice, vocab: Vocabulary, tokens: dict) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the drawn pieces, and how many ids each piece takes (a spelled character: one a byte)."""
     ids = lattice.ids[tokens["at"], tokens["size"] - 1]
