@@ -35,7 +35,8 @@ SPACE = "▁"
 FAR, NOISE_REACH = -80.0, 38.0
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _STRIDES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
-_FILTER_BITS = 22
+_SLOT_BITS = 21
+_SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
 
 
 def default_model() -> str:
@@ -60,11 +61,12 @@ def _uniform(seeds: np.ndarray, *counters) -> np.ndarray:
 
 
 class Vocabulary:
-    """Pieces of a model with log probabilities, and a hash index over them.
+    """Pieces of a model with log probabilities, and a hashed tree of their prefixes.
 
     A BPE model ranks its pieces instead of giving probabilities, so a piece of
     rank r gets Zipf's share 1 / (r + 1), normalised.  A character without a
-    piece is spelled with the model's byte pieces.
+    piece is spelled with the model's byte pieces.  A prefix that is no piece
+    itself has the log probability minus infinity.
     """
 
     def __init__(self, model_file: str):
@@ -82,18 +84,47 @@ class Vocabulary:
         logs = np.empty(len(usual))
         logs[order] = -np.log(np.arange(len(usual)) + 1.0) - total
         self.longest = max(len(self.pieces[i]) for i in usual)
-        keys = np.array([self._key(self.pieces[i]) for i in usual], dtype=np.uint64)
+        nodes: dict[int, tuple[int, float]] = {}
+        for i, log in zip(usual, logs.tolist()):
+            *prefixes, key = self._keys(self.pieces[i])
+            for prefix in prefixes:
+                nodes.setdefault(prefix, (-1, -np.inf))
+            nodes[key] = (i, log)
+        keys = np.array(list(nodes), dtype=np.uint64)
         at = np.argsort(keys)
-        self.keys, self.ids, self.logs = keys[at], np.array(usual, dtype=np.int32)[at], logs[at]
-        self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+        self.keys = keys[at]
+        self.ids = np.array([i for i, _ in nodes.values()], dtype=np.int32)[at]
+        self.logs = np.array([log for _, log in nodes.values()])[at]
+        # The first node of every slot; nodes of one slot are neighbours.
+        slots = (self.keys >> _SLOT_SHIFT).astype(np.int64)
+        filled, first, sizes = np.unique(slots, return_index=True, return_counts=True)
+        self.slots = np.full(1 << _SLOT_BITS, -1, dtype=np.int32)
+        self.slots[filled] = first
+        self.fullest = int(sizes.max())
 
     @staticmethod
-    def _key(piece: str) -> int:
-        key = 0
+    def _keys(piece: str) -> list[int]:
+        """Hashes of all prefixes, the piece itself last."""
+        key, keys = 0, []
         for c in piece:
             key = (key + ord(c) + 1) * int(_FACTOR) % (1 << 64)
-        return key
+            keys.append(key)
+        return keys
+
+    @classmethod
+    def _key(cls, piece: str) -> int:
+        return cls._keys(piece)[-1]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are nodes, and the nodes."""
+        node = self.slots[keys >> _SLOT_SHIFT]
+        maybe = np.flatnonzero(node >= 0)
+        node, wanted = node[maybe], keys[maybe]
+        for _ in range(self.fullest - 1):
+            other = np.flatnonzero(self.keys[node] < wanted)
+            node[other] = np.minimum(node[other] + 1, len(self.keys) - 1)
+        found = self.keys[node] == wanted
+        return maybe[found], node[found]
 
     def spell(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "replace")]
@@ -111,10 +142,15 @@ def vocabulary(model_file: str) -> Vocabulary:
 
 
 class Lattice:
-    """For every position of the given words: which pieces start there, and how likely each is."""
+    """The pieces that start at every position of the given words, and how likely each is.
+
+    The pieces of a position stand side by side, the longest first: they are the
+    likeliest, so a draw rarely looks further than the first.
+    """
 
     def __init__(self, words: list[str], vocab: Vocabulary):
         self.text = "".join([SPACE + w for w in words])
+        self.width = vocab.longest
         codes = np.frombuffer(self.text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
         self.ends = np.cumsum(sizes)
@@ -124,73 +160,118 @@ class Lattice:
         own[self.starts] = False
         codes[own] = 0x110000
         left = np.repeat(self.ends, sizes) - np.arange(n)
-        width = vocab.longest
-        logs = np.full((n, width), -np.inf)
-        self.ids = np.full((n, width), -1, dtype=np.int32)
+        self.counts = np.zeros(n, dtype=np.int64)
+        found = []
         key, at = np.zeros(n, dtype=np.uint64), np.arange(n)
-        for size in range(1, width + 1):
-            fits = left[at] >= size
-            at = at[fits]
-            key = (key[fits] + codes[at + size - 1] + np.uint64(1)) * _FACTOR
-            maybe = np.flatnonzero(vocab.seen[key >> np.uint64(64 - _FILTER_BITS)])
-            place = np.minimum(np.searchsorted(vocab.keys, key[maybe]), len(vocab.keys) - 1)
-            known = vocab.keys[place] == key[maybe]
-            logs[at[maybe[known]], size - 1] = vocab.logs[place[known]]
-            self.ids[at[maybe[known]], size - 1] = vocab.ids[place[known]]
-        spelled = np.isneginf(logs[:, 0])
-        logs[spelled, 0] = vocab.floor * np.where(codes[spelled] < 128, 1, np.where(codes[spelled] < 2048, 2, 3))
-        # Total weight of all ways from a position to its word's end, nearest positions first.
-        rest = np.zeros(n + width + 1)
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, (left.max() if n else 0) + 2))
-        for r, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
-            rows, m = order[a:b], min(r, width)
-            if not len(rows):
+        for size in range(1, self.width + 1):
+            key = (key + codes[at + size - 1] + np.uint64(1)) * _FACTOR
+            on, node = vocab.find(key)
+            piece = vocab.ids[node] >= 0
+            places, ids, logs = at[on[piece]], vocab.ids[node[piece]], vocab.logs[node[piece]]
+            if size == 1:
+                spelled = np.ones(n, dtype=bool)
+                spelled[places] = False
+                spelled = np.flatnonzero(spelled)
+                length = np.where(codes[spelled] < 128, 1, np.where(codes[spelled] < 2048, 2, 3))
+                places = np.concatenate([places, spelled])
+                ids = np.concatenate([ids, np.full(len(spelled), -1, dtype=np.int32)])
+                logs = np.concatenate([logs, vocab.floor * length])
+            found.append((places, self.counts[places], ids, logs))
+            self.counts[places] += 1
+            on = on[left[at[on]] > size]
+            key, at = key[on], at[on]
+        # Positions nearest to their word's end come first.
+        order = np.argsort(left.astype(np.int16) if n and left.max() < 1 << 15 else left, kind="stable")
+        stops = np.cumsum(self.counts[order])
+        self.first = np.empty(n, dtype=np.int64)
+        self.first[order] = stops - self.counts[order]
+        total = int(stops[-1]) if n else 0
+        self.ids, self.sizes = np.empty(total, dtype=np.int32), np.empty(total, dtype=np.int64)
+        self.shares, onward = np.empty(total), np.empty(total, dtype=np.int64)
+        for size, (places, rank, ids, logs) in enumerate(found, 1):
+            spot = self.first[places] + self.counts[places] - 1 - rank
+            self.ids[spot], self.sizes[spot], self.shares[spot] = ids, size, logs
+            onward[spot] = np.where(left[places] == size, n, places + size)
+        # Total weight of all ways from a position to its word's end.
+        rest = np.zeros(n + 1)
+        levels = np.cumsum(np.bincount(left)) if n else np.zeros(1, dtype=np.int64)
+        for a, b in zip(levels.tolist(), levels[1:].tolist()):
+            if a == b:
                 continue
-            ways = logs[rows, :m]
-            onward = rows[:, None] + np.arange(1, m + 1)
-            if r <= width:
-                ways[:, :-1] += rest[onward[:, :-1]]
-            else:
-                ways += rest[onward]
-            top = ways.max(axis=1)
-            weights = np.exp(ways - top[:, None])
-            total = weights.sum(axis=1)
+            rows = order[a:b]
+            begin, counts = self.first[rows], self.counts[rows]
+            part = slice(int(begin[0]), int(stops[b - 1]))
+            ways = self.shares[part] + rest[onward[part]]
+            begin = begin - begin[0]
+            top = np.maximum.reduceat(ways, begin)
+            weights = np.exp(ways - np.repeat(top, counts))
+            total = np.add.reduceat(weights, begin)
             rest[rows] = top + np.log(total)
-            logs[rows, :m] = weights / total[:, None]
-            logs[rows, m:] = 0
-        self.shares = logs
-        self.heaps = np.cumsum(logs, axis=1, dtype=np.float32)
+            self.shares[part] = weights / np.repeat(total, counts)
+
+    def _side_by_side(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a few positions: a row each with its pieces, their length bits and shares (0 where there is none)."""
+        rank = np.arange(self.width)
+        there = rank < self.counts[at][:, None]
+        piece = np.where(there, self.first[at][:, None] + rank, self.first[at][:, None])
+        return piece, np.int64(1) << (self.sizes[piece] - 1), np.where(there, self.shares[piece], 0.0)
+
+    def share_of(self, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Joint share of the pieces whose lengths are set as bits in ``lengths``."""
+        _, bits, shares = self._side_by_side(at)
+        return np.where(bits & lengths[:, None], shares, 0.0).sum(axis=1)
+
+    def _pick(self, at: np.ndarray, barred: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Draw a piece for a few positions, none of a barred length."""
+        piece, bits, shares = self._side_by_side(at)
+        free = np.where(bits & barred[:, None], 0.0, shares)
+        heap = np.cumsum(free, axis=1)
+        pick = np.minimum((heap <= (chance * heap[:, -1])[:, None]).sum(axis=1), self.width - 1)
+        rows = np.arange(len(at))
+        pick = np.where(free[rows, pick] > 0, pick, free.argmax(axis=1))  # rounding led past the last piece
+        return piece[rows, pick]
 
     def walk(self, words: np.ndarray, at: np.ndarray, barred: np.ndarray, draw) -> dict[str, np.ndarray]:
         """Draw pieces from each position to its word's end.
 
         ``barred`` has a bit for every piece length that the first step may not
-        take.  Returns the pieces in word order: index into ``words``, position,
-        length and share.
+        take.  Returns the pieces in word order: index into ``words``, position
+        and piece.
         """
         index, ends = np.arange(len(words)), self.ends[words]
+        steps = np.zeros(len(words), dtype=np.int64)
         taken, step = [], 0
         while len(index):
             chance = draw(index, step)
-            heap = self.heaps[at]
-            pick = np.count_nonzero(heap <= (chance * heap[:, -1]).astype(np.float32)[:, None], axis=1)
+            piece = self.first[at]
+            share = self.shares[piece]
+            past = np.flatnonzero(chance >= share)
+            spare, share, tried = chance[past], share[past], 1
+            while len(past):
+                more = self.counts[at[past]] > tried
+                if not more.all():  # rounding led past the last piece
+                    lost = past[~more]
+                    piece[lost] = self._pick(at[lost], np.zeros(len(lost), dtype=np.int64), chance[lost])
+                    past, spare, share = past[more], spare[more], share[more]
+                piece[past] += 1
+                spare = spare - share
+                share = self.shares[piece[past]]
+                on = spare >= share
+                past, spare, share, tried = past[on], spare[on], share[on], tried + 1
             if step == 0 and len(special := np.flatnonzero(barred)):
-                free = np.where(barred[special, None] >> np.arange(heap.shape[1]) & 1, 0.0, self.shares[at[special]])
-                heap = np.cumsum(free, axis=1)
-                pick[special] = (heap <= (chance[special] * heap[:, -1])[:, None]).sum(axis=1)
-            share = self.shares[at, np.minimum(pick, heap.shape[1] - 1)]
-            if len(edge := np.flatnonzero(share == 0)):  # rounding led past the last piece: take the likeliest
-                pick[edge] = self.shares[at[edge]].argmax(axis=1)
-                share[edge] = self.shares[at[edge], pick[edge]]
-            taken.append((index, at, pick + 1, share))
-            at = at + pick + 1
-            on = at < ends
+                piece[special] = self._pick(at[special], barred[special], chance[special])
+            taken.append((index, at, piece))
+            steps[index] += 1
+            at = at + self.sizes[piece]
+            on = np.flatnonzero(at < ends)
             index, at, ends, step = index[on], at[on], ends[on], step + 1
-        taken.append((*np.zeros((3, 0), dtype=np.int64), np.zeros(0)))
-        columns = [np.concatenate(c) for c in zip(*taken)]
-        order = np.argsort(columns[0], kind="stable")
-        return dict(zip(("index", "at", "size", "share"), (c[order] for c in columns)))
+        begin = np.cumsum(steps) - steps
+        found = {"index": np.repeat(np.arange(len(words)), steps)}
+        found["at"], found["piece"] = np.empty((2, len(found["index"])), dtype=np.int64)
+        for step, (index, at, piece) in enumerate(taken):
+            spot = begin[index] + step
+            found["at"][spot], found["piece"][spot] = at, piece
+        return found
 
 
 def _bound(location: np.ndarray, ceiling: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -231,8 +312,8 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
         seed = seeds[owner[fresh]]
         place = fresh - first[owner[fresh]]
         new = lattice.walk(words[fresh], at, bars, lambda i, s: _uniform(seed[i], place[i], s, number))
-        tokens = {"word": fresh[new["index"]], "at": new["at"], "size": new["size"], "share": new["share"],
-                  "barred": np.int64(1) << (new["size"] - 1), "fresh": np.ones(len(new["at"]), dtype=bool)}
+        tokens = {"word": fresh[new["index"]], "at": new["at"], "piece": new["piece"], "share": lattice.shares[new["piece"]],
+                  "barred": np.int64(1) << (lattice.sizes[new["piece"]] - 1), "fresh": np.ones(len(new["at"]), dtype=bool)}
         if parent is not None:
             # The piece that differs may take none of the lengths drawn there before.
             opening = np.searchsorted(tokens["word"], begin)
@@ -249,9 +330,8 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
 
         def bounds(at, tokens=tokens, before=before, text_of=text_of, ceiling=ceiling, number=number):
             share = tokens["share"][at]
-            for i in np.flatnonzero(tokens["barred"][at] & (tokens["barred"][at] - 1)):
-                lengths = [b for b in range(vocab.longest) if tokens["barred"][at[i]] >> b & 1]
-                share[i] = lattice.shares[tokens["at"][at[i]], lengths].sum()
+            several = np.flatnonzero(tokens["barred"][at] & (tokens["barred"][at] - 1))
+            share[several] = lattice.share_of(tokens["at"][at[several]], tokens["barred"][at[several]])
             with np.errstate(divide="ignore"):
                 location = before[at] + np.log(np.maximum(1 - share, 0) * (share < 1 - 1e-15))
             within = tokens["at"][at] - lattice.starts[words[tokens["word"][at]]]
@@ -288,7 +368,7 @@ def sample(texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
             until = np.zeros(len(texts), dtype=np.int64)
             until[rows[mine]] = spots
             kept.append(np.arange(len(d["at"])) < until[owner[d["word"]]])
-        parent = {c: np.concatenate([d[c][m] for d, m in zip(draws, kept)]) for c in ("word", "at", "size", "share", "barred", "fresh")}
+        parent = {c: np.concatenate([d[c][m] for d, m in zip(draws, kept)]) for c in ("word", "at", "piece", "share", "barred", "fresh")}
         parent["fresh"][:] = False
         order = np.argsort(parent["word"], kind="stable")
         parent = {c: v[order] for c, v in parent.items()}
@@ -313,7 +393,7 @@ def _best_parts(draws: list[dict], owner: np.ndarray, n: int) -> tuple[np.ndarra
 
 def _piece_ids(lattice: Lattice, vocab: Vocabulary, tokens: dict) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the drawn pieces, and how many ids each piece takes (a spelled character: one a byte)."""
-    ids = lattice.ids[tokens["at"], tokens["size"] - 1]
+    ids = lattice.ids[tokens["piece"]]
     counts = np.ones(len(ids), dtype=np.int64)
     spelled = np.flatnonzero(ids < 0)
     if len(spelled):
