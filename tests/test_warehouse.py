@@ -104,6 +104,14 @@ def test_nightly_run_reports_every_table(spark, sf001, tmp_path):
     assert report["dim_customer_scd"]["violations"] == 0
 
 
+def test_strict_nightly_run_stops_before_the_fact(spark, sf001, tmp_path):
+    from tributary.operators.quality import ContractViolation
+
+    with pytest.raises(ContractViolation, match="orders_clean|order_items_clean"):
+        w.nightly_warehouse_run(spark, sf001, warehouse_dir=str(tmp_path), strict=True)
+    assert (tmp_path / "orders_clean").exists() and not (tmp_path / "fact_vendas").exists()
+
+
 def test_partition_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     import os
 
@@ -135,14 +143,18 @@ def test_sales_fact_second_run_changes_nothing(spark, sf001, tmp_path):
 def test_partition_upsert_when_a_partition_empties(spark, tmp_path):
     from tributary.sources.store import upsert_partitions
 
-    # Made-up rows: the only row of partition 1 moves to partition 2.
-    schema = "k long, d int, v string"
-    path = str(tmp_path / "fact")
-    upsert_partitions(spark, path, spark.createDataFrame([(1, 1, "a"), (2, 2, "b")], schema), ["k"], "d",
-                      str(tmp_path / "s1"))
-    out = upsert_partitions(spark, path, spark.createDataFrame([(1, 2, "a2")], schema), ["k"], "d",
-                            str(tmp_path / "s2"))
-    assert sorted(tuple(r) for r in out.select("k", "d", "v").collect()) == [(1, 2, "a2"), (2, 2, "b")]
+    # Made-up rows: the only row of partition "a b" moves to partition "c"; one row has no partition value.
+    schema = "k long, d string, v string"
+    path = tmp_path / "fact"
+    upsert_partitions(spark, str(path), spark.createDataFrame([(1, "a b", "a"), (2, "c", "b"), (3, "e", "c"), (4, None, "d")], schema),
+                      ["k"], "d", str(tmp_path / "s1"))
+    untouched = sorted(p.name for p in (path / "d=e").iterdir())
+    for run in ("s2", "s3"):
+        out = upsert_partitions(spark, str(path), spark.createDataFrame([(1, "c", "a2"), (5, None, "e")], schema), ["k"], "d",
+                                str(tmp_path / run))
+        assert sorted(tuple(r) for r in out.select("k", "d", "v").collect()) == [
+            (1, "c", "a2"), (2, "c", "b"), (3, "e", "c"), (4, None, "d"), (5, None, "e")]
+        assert sorted(p.name for p in (path / "d=e").iterdir()) == untouched
 
 
 def test_items_guard_names_every_failing_rule(spark):

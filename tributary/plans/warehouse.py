@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import TIMESTAMP_LAYOUTS, hash_text, parse_decimal, parse_timestamp, row_hash, strip_blank
+from ..operators.quality import ContractViolation
 from ..operators.ranking import newest_per_key
 from ..operators.sequence import neighbour_values
 from ..operators.warehouse import (OPEN_END, UNKNOWN_START, assign_surrogate_keys, hash_upsert, lookback,
@@ -830,14 +831,16 @@ SELECT customer_id, CAST(seq AS INTEGER) AS seq, old_value, city AS new_value, t
 # ------------------------------------------------------------------ the nightly run
 
 def nightly_warehouse_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                          warehouse_dir: str | None = None) -> DataFrame:
+                          warehouse_dir: str | None = None, strict: bool = False) -> DataFrame:
     """The whole nightly load for one ``as_of``, with quality checks, as a run report.
 
     Order: silver orders, items and products and the customer history, then
     the current snapshot, product and date dimensions, then the fact and its
-    views.  The silver and history checks run before the fact is published;
-    an alert stops the run.  Returns one row per published table with its row
-    count and the violations found on it.
+    views.  The silver and history checks run before the fact is published.
+    With ``strict`` any violation raises :class:`ContractViolation` there, and
+    the fact and its views stay as they were; otherwise violations are only
+    reported.  Returns one row per published table with its row count and the
+    violations found on it.
     """
     store = _store(spark, warehouse_dir)
     d = build_dimensions(spark, tables_dir, as_of, store)
@@ -845,6 +848,9 @@ def nightly_warehouse_run(spark: SparkSession, tables_dir: str, as_of: str = DEF
     scd = scd2_violations(d["history"]).collect()[0]
     alerts = {r["table_name"]: r["violations"] for r in checks}
     alerts["dim_customer_scd"] = scd["violations"]
+    if strict and any(alerts.values()):
+        found = ", ".join(f"{name}: {count}" for name, count in alerts.items() if count)
+        raise ContractViolation(f"violations before publishing the sales fact: {found}")
     fact = upsert_partitions(spark, f"{store.root}/fact_vendas",
                              sales_fact(d["items"], d["orders"], d["dates"], d["products"], d["history"], as_of),
                              ["order_id", "product_id"], "date_key", new_work_dir(spark, "fact-staging"))

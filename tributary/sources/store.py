@@ -9,7 +9,10 @@ the previous snapshot current.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DONE = "_SUCCESS"
 
@@ -70,33 +73,34 @@ def upsert_partitions(spark: SparkSession, path: str, rows: DataFrame, keys: lis
 
     Touched partitions are those the new rows fall in plus those where a key
     lived before (a row that moved to another date leaves its old partition).
-    Their next state (stored rows not replaced, plus the new rows) is written
-    to ``staging`` first and then swapped in with dynamic partition overwrite,
-    so the table is never rewritten while it is being read and other
-    partitions are not touched.  Running again with the same rows rewrites
-    the same partitions with the same content.
+    The new rows are computed once, into ``staging``; so is the next state of
+    the touched partitions (stored rows not replaced, plus the new rows), which
+    is then swapped in with dynamic partition overwrite.  A partition that loses
+    all its rows is overwritten with an empty file afterwards.  Other partitions
+    keep their files, and running again with the same rows gives the same
+    content, also after a run that broke off half way.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         rows.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("overwrite").parquet(f"{staging}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{staging}/rows")
     stored = spark.read.schema(rows.schema).parquet(path)
     moved_from = stored.join(rows.select(*keys), keys, "left_semi").select(partition_col)
-    touched = rows.select(partition_col).union(moved_from).distinct()
-    kept = (stored.join(touched, partition_col, "left_semi").join(rows.select(*keys), keys, "left_anti"))
-    next_parts = kept.unionByName(rows)
-    emptied = touched.join(next_parts.select(partition_col).distinct(), partition_col, "left_anti").limit(1)
-    if emptied.count():
-        # A partition would lose all its rows, which a partition overwrite
-        # cannot express: rewrite the whole next state instead.
-        whole = stored.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-        whole.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-         .partitionBy(partition_col).parquet(path))
-        return spark.read.schema(rows.schema).parquet(path)
-    next_parts.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    touched = rows.select(partition_col).union(moved_from).select(F.col(partition_col).alias("_touched")).distinct()
+    is_touched = F.col(partition_col).eqNullSafe(F.col("_touched"))
+    kept = stored.join(touched, is_touched, "left_semi").join(rows.select(*keys), keys, "left_anti")
+    (kept.unionByName(rows).hint("rebalance", partition_col)
+     .write.mode("overwrite").partitionBy(partition_col).parquet(f"{staging}/next"))
+    ready = spark.read.schema(rows.schema).parquet(f"{staging}/next")
+    emptied = touched.join(ready.select(partition_col).distinct(), is_touched, "left_anti")
+    folders = (stored.withColumn("_folder", F.regexp_replace("_metadata.file_path", "/[^/]*$", ""))
+               .join(emptied, is_touched, "left_semi").select("_folder").distinct().collect())
+    (ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    for folder in folders:
+        ready.drop(partition_col).limit(0).write.mode("overwrite").parquet(unquote(folder["_folder"]))
     return spark.read.schema(rows.schema).parquet(path)
