@@ -318,7 +318,7 @@ def sales_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     revenue, weekday against weekend, and the last seven dates.
     """
     t = Tables(spark, tables_dir)
-    mart = temporal_mart(t.shop_sales).withColumn(
+    mart = _write_read(spark, temporal_mart(t.shop_sales), "vendas_temporais", None).withColumn(
         "_fim_de_semana", F.col("dia_semana_nome").isin("Sábado", "Domingo"))
 
     def roll(report: str, key: Column | None) -> DataFrame:
@@ -400,7 +400,7 @@ def segment_rollups(spark: SparkSession, tables_dir: str, vip: float = 10000, to
     (the report's own measure: rank, or amount short of VIP).
     """
     t = Tables(spark, tables_dir)
-    seg = segment_table(t.shop_sales, t.shop_customers, vip, top)
+    seg = _write_read(spark, segment_table(t.shop_sales, t.shop_customers, vip, top), "clientes_segmentacao", None)
 
     def shape(df: DataFrame, report: str) -> DataFrame:
         return df.select(F.lit(report).alias("report"), F.col("chave").cast("string"),
@@ -509,7 +509,8 @@ def pricing_rollups(spark: SparkSession, tables_dir: str, top_n: int = 10, few_u
     ``chave``, ``produtos``, ``dif_pct_media`` and ``quantidade``.
     """
     t = Tables(spark, tables_dir)
-    mart = pricing_mart(t.shop_products, t.competitor_prices, t.shop_sales)
+    mart = _write_read(spark, pricing_mart(t.shop_products, t.competitor_prices, t.shop_sales),
+                       "precos_competitividade", None)
     over = mart.where(F.col("classificacao").isin("MAIS_CARO_QUE_TODOS", "ACIMA_DA_MEDIA"))
 
     def shape(df: DataFrame, report: str) -> DataFrame:
