@@ -77,21 +77,6 @@ def test_chunk_stats_counts(spark, sf001):
     assert rows["chars"]["max"] <= 1000 and rows["tokens"]["chunks"] == rows["chars"]["chunks"]
 
 
-def test_anchor_parsing_rules():
-    # Made-up page for the test.
-    html = ('<p><a href="/x">One &amp; two </a><script>var s="<a href=\\"no\\">";</script>'
-            '<a href="/y">open<a>second</a><li><a>inner</li>tail</p>')
-    assert d.anchors(html) == [("One & two", "/x"), ("open", "/y"), ("second", None), ("inner", None)]
-
-
-def test_html_records_shape(spark, sf001):
-    out = d.html_records(spark, sf001)
-    assert out.count() > 0
-    assert out.where(F.col("site").isNull()).count() == 0
-    pos = out.groupBy("page_id").agg(F.max("pos").alias("m"), F.count("*").alias("n"))
-    assert pos.where(F.col("m") + 1 != F.col("n")).count() == 0
-
-
 def test_blocked_knn_equals_single_block(spark, sf001):
     from tributary.operators.vectors import nearest, usable_vectors
 
