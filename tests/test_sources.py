@@ -100,3 +100,13 @@ def test_named_view_and_table_sink(spark, tmp_path):
     assert view.read().collect()[0][0] == 2
     assert view.refresh().collect()[0][0] == 4
     spark.sql("DROP TABLE IF EXISTS tabela_teste")
+
+
+def test_inferred_csv_keeps_values(spark, tmp_path):
+    # Made-up values for the test: codes that look like numbers, and text that needs quoting.
+    rows = [("007", "5d", 1, 2.5, ' a, "b"\\', True, None), ("12", "7", -3, 1e10, "x\ny\r\nz\r", False, "a"), ("3", "8", None, 0.1, "", None, "")]
+    df = spark.createDataFrame(rows, "code string, size string, n int, x double, note string, ok boolean, `odd name` string")
+    df.write.options(**files.QUOTED_CSV).csv(f"{tmp_path}/csv")
+    back = files.inferred_csv_scan(spark, f"{tmp_path}/csv")
+    assert back.schema.simpleString() == df.schema.simpleString()
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

@@ -1,34 +1,49 @@
 import pytest
 
 from tributary.operators.quality import ContractViolation
-from tributary.plans.support import inventory_kpis, triage
+from tributary.plans import support
 
+from .compare import assert_same
 
-def test_inventory_values(spark):
+STOCK = "id_produto long, nome string, quantidade int, preco double, categoria string, email string"
+TICKET = "ticket_id long, query string, category string, sentiment string"
+
+
+def test_inventory_matches_sql(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same(support.inventory_kpis_checked(spark, folder), folder, support.INVENTORY_KPIS_CHECKED_SQL)
+
+
+def test_clean_stock_passes(spark):
     # Made-up stock rows for the test.
-    df = spark.createDataFrame([(10, 20.0, "Eletronicos"), (5, 100.0, "CASA"), (0, 7.0, "x")],
-                               "quantidade long, preco double, categoria string")
-    got = [(r.valor_estoque, r.categoria, r.disponivel) for r in inventory_kpis(df).orderBy("preco").collect()]
-    assert got == [(0.0, "x", False), (200.0, "eletronicos", True), (500.0, "casa", True)]
+    df = spark.createDataFrame([(1, "a", 20, 5.0, "Eletrônicos", "a@b.c"), (2, "b", 200, 120.0, "CASA", "d@e.f")], STOCK)
+    got = [(r.valor_total_estoque, r.categoria_normalizada, r.disponibilidade) for r in support.inventory_kpis(df).orderBy("nome").collect()]
+    assert got == [(100.0, "eletrônicos", True), (24000.0, "casa", True)]
 
 
-def test_inventory_rejects_bad_input(spark):
-    # Made-up bad seed row for the test: a negative quantity.
-    df = spark.createDataFrame([(-150, 20.0, "x")], "quantidade long, preco double, categoria string")
-    with pytest.raises(ContractViolation):
-        inventory_kpis(df)
+def test_bad_stock_stops_the_step(spark):
+    # Made-up bad rows for the test.
+    df = spark.createDataFrame([(1, "a", -150, 20.0, "x", "a b.c"), (2, None, 30, 20.0, "x", "d@e.f")], STOCK)
+    with pytest.raises(ContractViolation, match="null_nome: 1; quantidade_range: 1; email_format: 1"):
+        support.inventory_kpis(df)
 
 
 def test_triage_rules(spark):
     # Made-up support tickets for the test.
-    t = spark.createDataFrame([(1, "Meu pedido atrasou, quero reembolso", "delivery", "neutral"),
-                               (2, "Quero falar com um gerente agora", "product", "neutral"),
-                               (3, "Produto chegou ok", "product", "negative"),
-                               (4, None, None, None)], "id long, text string, category string, sentiment string")
-    out = {r.id: (r.prioridade, r.rota, r.resposta, r.escalado) for r in
-           triage(t, [("reembolso", "Seu reembolso foi solicitado."), ("atras", "Vamos verificar o prazo.")],
-                  ["gerente"]).collect()}
-    assert out[1] == ("media", "logistica", "Seu reembolso foi solicitado.", False)
-    assert out[2] == ("alta", "humano", None, True)
-    assert out[3] == ("alta", "humano", None, True)
-    assert out[4] == ("media", "atendimento", None, False)
+    rows = [(1, "Ana, perdi a CONEXÃO", "Technical", "Positive"), (2, "Ana, deu erro crítico", "Technical", "Neutral"),
+            (3, "Ana, quero um reembolso", "Billing", "Negative"), (4, "Ana, qual o prazo e pedi estorno", "Billing", None),
+            (5, None, None, None), (6, "qual o horário", None, "Neutral"), (7, "qual o prazo", "Technical", "Neutral")]
+    out = {r.ticket_id: (r.prioridade, r.rota, r.resposta, r.escalado) for r in support.triage(spark.createDataFrame(rows, TICKET)).collect()}
+    desk = support.ANSWERS
+    assert out == {1: ("baixa", "tecnico", desk["tecnico"]["conexao"], False),
+                   2: ("media", "especialista", desk["tecnico"]["erro"], True),
+                   3: ("alta", "especialista", desk["financeiro"]["reembolso"], True),
+                   4: ("media", "financeiro", desk["financeiro"]["estorno"], False),
+                   5: ("baixa", "geral", None, False), 6: ("baixa", "geral", desk["geral"]["horario"], False),
+                   7: ("media", "tecnico", None, False)}
+
+
+def test_every_ticket_stays(spark, odd_dir):
+    tickets = spark.read.parquet(f"{odd_dir}/support_tickets.parquet")
+    assert support.ticket_triage(spark, odd_dir).count() == tickets.count()
+    assert support.triage(tickets.limit(0), escalate=()).count() == 0

@@ -34,14 +34,14 @@ def infer_contract(df: DataFrame) -> DataFrame:
 class Contract:
     """Declared columns with types, required columns, inclusive ranges and value rules.
 
-    ``rules`` maps a rule name to a boolean Column that is true when a row
-    FAILS the rule.  ``strict`` rejects columns outside the declaration.
+    ``rules`` maps a rule name to a condition (a Column or SQL text) that is
+    true when a row FAILS the rule.  ``strict`` rejects columns outside the declaration.
     """
 
     columns: Mapping[str, str]
     required: Sequence[str] = ()
     ranges: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
-    rules: Mapping[str, Column] = field(default_factory=dict)
+    rules: Mapping[str, Column | str] = field(default_factory=dict)
     strict: bool = True
 
     @classmethod
@@ -53,22 +53,12 @@ class Contract:
                            if r["min_value"] is not None})
 
 
-def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
-    """Every rule with its failing-row count in one pass: ``rule, failures, passed``.
-
-    Schema rules (missing and extra columns, declared types) are counted from
-    the schema; value rules from one aggregate over the rows.  Types are
-    coerced with ``try_cast``: a value that does not convert fails its type rule.
-    """
+def _row_checks(df: DataFrame, contract: Contract) -> list[tuple[str, Column]]:
+    """Rule names with a Column that is true where a row fails the rule."""
     present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    missing = [c for c in contract.columns if c not in present]
-    extra = [c for c in present if c not in contract.columns] if contract.strict else []
-    schema_rows = [("missing_columns", len(missing)), ("extra_columns", len(extra))]
     checks: list[tuple[str, Column]] = []
     for name, dtype in contract.columns.items():
-        if name not in present:
-            continue
-        if present[name] != dtype:
+        if name in present and present[name] != dtype:
             checks.append((f"{name}_type", F.col(name).isNotNull()
                            & F.expr(f"try_cast(`{name}` AS {dtype})").isNull()))
     for name in contract.required:
@@ -83,7 +73,26 @@ def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
             if hi is not None:
                 bad = bad | (v > hi)
             checks.append((f"{name}_range", F.coalesce(bad, F.lit(False))))
-    checks += [(n, F.coalesce(c, F.lit(False))) for n, c in contract.rules.items()]
+    return checks + [(n, F.coalesce(F.expr(c) if isinstance(c, str) else c, F.lit(False))) for n, c in contract.rules.items()]
+
+
+def failed_rules(df: DataFrame, contract: Contract) -> Column:
+    """Array column: the names of the value rules that a row fails."""
+    names = [F.when(bad, F.lit(name)) for name, bad in _row_checks(df, contract)]
+    return F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+
+
+def check_contract(df: DataFrame, contract: Contract) -> DataFrame:
+    """Every rule with its failing-row count in one pass: ``rule, failures, passed``.
+
+    Schema rules (missing and extra columns, declared types) are counted from
+    the schema; value rules from one aggregate over the rows.  Types are
+    coerced with ``try_cast``: a value that does not convert fails its type rule.
+    """
+    missing = [c for c in contract.columns if c not in df.columns]
+    extra = [c for c in df.columns if c not in contract.columns] if contract.strict else []
+    schema_rows = [("missing_columns", len(missing)), ("extra_columns", len(extra))]
+    checks = _row_checks(df, contract)
     spark = df.sparkSession
     schema_df = spark.createDataFrame(schema_rows, "rule string, failures bigint")
     if not checks:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k_with_ties
 from ..session import new_work_dir
+from ..sources.files import inferred_csv_scan
+from ..sources.views import named_view, table_sink
 from ..tables import Tables
 from .warehouse import products_silver_load
 
@@ -187,3 +189,36 @@ SELECT coorte, mes, CAST(date_diff('month', coorte, mes) AS INTEGER) AS meses_de
        count(*) / tamanho AS retencao
 FROM m JOIN f USING (id_cliente) JOIN s USING (coorte) GROUP BY coorte, mes, tamanho
 """
+
+
+def publish_finance_sales(spark: SparkSession, sales: str, products: str, customers: str) -> DataFrame:
+    """Load the shop's three CSV extracts and publish its sales for the finance team.
+
+    The extracts become the tables ``loja_vendas``, ``loja_produtos`` and
+    ``loja_clientes``, replacing earlier ones.  Sales of registered customers
+    and products are published as the view ``vw_financas_vendas`` and stored as
+    the table ``financas_vendas``, which is returned.
+    """
+    folder = new_work_dir(spark, "finance")
+    sold, goods, buyers = (table_sink(inferred_csv_scan(spark, path), name, f"{folder}/{name}") for name, path in
+                           (("loja_vendas", sales), ("loja_produtos", products), ("loja_clientes", customers)))
+    rows = (sold.join(buyers.select("id_cliente", "nome_cliente", "estado"), "id_cliente")
+            .join(goods.select("id_produto", "nome_produto", "categoria"), "id_produto"))
+    text = lambda column, name: F.col(column).cast("string").alias(name)
+    when, amount, price = F.col("data_venda").cast("timestamp"), F.col("quantidade").cast("int"), F.col("preco_unitario").cast("double")
+    published = rows.select(
+        text("id_venda", "id_venda"), when.alias("data_venda"), F.to_date(when).alias("data"), F.year(when).alias("ano"),
+        F.month(when).alias("mes"), text("id_cliente", "id_cliente"), text("nome_cliente", "nome_cliente"),
+        text("estado", "estado_cliente"), text("id_produto", "id_produto"), text("nome_produto", "nome_produto"),
+        text("categoria", "categoria_produto"), amount.alias("quantidade"), price.alias("valor_unitario"),
+        (amount * price).alias("receita_venda"), text("canal_venda", "canal_venda"))
+    return table_sink(named_view(published, "vw_financas_vendas"), "financas_vendas", f"{folder}/financas_vendas")
+
+
+PUBLISH_FINANCE_SALES_SQL = """
+SELECT id_venda, data_venda, CAST(data_venda AS DATE) AS data, year(data_venda) AS ano, month(data_venda) AS mes,
+       id_cliente, nome_cliente, estado AS estado_cliente, id_produto, nome_produto, categoria AS categoria_produto,
+       quantidade, CAST(preco_unitario AS DOUBLE) AS valor_unitario,
+       quantidade * CAST(preco_unitario AS DOUBLE) AS receita_venda, canal_venda
+FROM shop_sales JOIN shop_customers USING (id_cliente) JOIN shop_products USING (id_produto)
+"""

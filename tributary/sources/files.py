@@ -50,6 +50,31 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], schema: str | T.St
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+# A text that any tool may have quoted: quotes are doubled, and values may hold line breaks.
+QUOTED_CSV = {**EXACT_CSV, "header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
+# For reading: only a field without quotes gets this mark, so empty text is not taken for null.
+_NOTHING = {"nullValue": "\0null"}
+# Texts that a number or truth value gives back as they were; 007, +5 and 5d are codes.
+_PLAIN = r"^(-?(0|[1-9]\d*)(\.\d+(E-?\d+)?)?|true|false)$"
+
+
+def inferred_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV with types found in its content; no value changes by it.
+
+    A column of codes that only look like numbers, such as ``007``, stays text.
+    An unquoted empty field is null, a quoted one is empty text.
+    """
+    options = {**QUOTED_CSV, **_NOTHING}
+    schema = spark.read.options(**options, inferSchema="true").csv(path).schema
+    doubtful = [f for f in schema if not isinstance(f.dataType, (T.StringType, T.DateType, T.TimestampType))]
+    if doubtful:
+        texts = spark.read.options(**options).schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema])).csv(path)
+        codes = texts.agg(*[F.count_if(~F.col(f"`{f.name}`").rlike(_PLAIN)).alias(f"c{i}") for i, f in enumerate(doubtful)]).first()
+        for f, count in zip(doubtful, codes):
+            f.dataType = T.StringType() if count else f.dataType
+    return spark.read.options(**options).schema(schema).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", str(header).lower()).options(**EXACT_CSV).csv(path)
 
