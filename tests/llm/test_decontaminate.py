@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tributary.llm.decontaminate import best_distance, leaked_items, normalise
+from tributary.llm.decontaminate import Matcher, best_distance, leaked_items, normalise
 
 from .tables import documents
 
@@ -22,6 +22,25 @@ def test_distance_equals_the_table_method(pattern, text):
     assert best_distance(pattern, text) == slow_distance(pattern, text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="ab ", min_size=30, max_size=60), st.randoms(use_true_random=False))
+def test_copies_are_found_beside_look_alikes(text, random):
+    item = normalise(text)
+    copy = list(item)
+    for _ in range(random.randint(0, 3)):
+        if copy:
+            copy[random.randrange(len(copy))] = random.choice(["", "a", "b", "ab"])
+    found = normalise(item[5:20] + " b " + "".join(copy) + item[10:30])
+    matcher, edits = Matcher([(1, item)], 0.07), slow_distance(item, found)
+    assert matcher.matches(found) == ({1: edits} if edits <= matcher.budgets[0] else {})
+
+
+def test_a_look_alike_piece_does_not_hide_a_copy():
+    item = "aaab baaab baaaabbbb baaab ba abbbabb bbbab"
+    text = "aab baaab baaaabbbb a baab bb ba bb babaaa aaa baaab baaabbbb baab ba abbbabb bbbab b b a b aaabbbbb abbbab b"
+    assert Matcher([(1, item)], 0.07).matches(text) == {1: 3}
+
+
 ITEM = "The quick brown fox, named Reynard, jumps over thirteen lazy dogs near the old river bank at dawn."
 
 

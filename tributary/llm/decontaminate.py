@@ -87,7 +87,7 @@ class Matcher:
                 stop = start + len(self.items[k][1]) + 2 * self.budgets[k]
                 known = spans.setdefault(k, [])
                 if known and start <= known[-1][0] + self.budgets[k]:
-                    known[-1][1] = max(known[-1][1], stop)
+                    known[-1] = [min(known[-1][0], start), max(known[-1][1], stop)]
                 else:
                     known.append([start, stop])
         found = {}
