@@ -1,60 +1,48 @@
-"""Ledger replay on a stream: each account's balance lives in Spark state.
-
-Entries arrive as a stream; each micro-batch is joined to the static
-accounts table and grouped by account, and ``applyInPandasWithState`` folds
-the account's new entries onto the balance kept in state.  Within a
-micro-batch an account's entries apply in time order (then id); batches
-apply in arrival order, so entries must arrive in order per account.  State
-is one number per account.
+"""Ledger replay on a stream: each micro-batch goes on from the balances left by the one before.
+
+A batch is replayed like a stored ledger, so an account with very many new
+entries is walked piece by piece and never held in memory.  Balances are kept
+as one row per account that has moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..operators.ledger import fold_block
-
-OUTPUT_SCHEMA = ("id long, cliente_id long, realizada_em timestamp, tipo string, valor long, status string, "
-                 "saldo_apos long")
-STATE_SCHEMA = "balance long"
-
-
-def _apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["realizada_em", "id"], kind="stable")
-    known = pdf["_open"].notna().to_numpy()
-    if not known.any():
-        yield pdf.assign(status="rejected", saldo_apos=None)[
-            ["id", "cliente_id", "realizada_em", "tipo", "valor", "status", "saldo_apos"]]
-        return
-    balance = state.get[0] if state.exists else int(pdf["_open"].iloc[0])
-    valid = pdf["valor"].notna().to_numpy()
-    amounts = pdf["valor"].fillna(0).to_numpy(dtype=np.int64)
-    debit = (pdf["tipo"] == "d").fillna(False).to_numpy(dtype=bool)
-    accepted, after, balance = fold_block(np.where(debit, -amounts, amounts), debit, balance,
-                                           int(pdf["_floor"].iloc[0]), valid)
-    state.update((int(balance),))
-    out = pdf.assign(status=np.where(accepted, "accepted", "rejected"), saldo_apos=after.astype("int64"))
-    yield out[["id", "cliente_id", "realizada_em", "tipo", "valor", "status", "saldo_apos"]]
-
-
-def replay_stream(entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Streaming replay: entries (a stream) against the accounts table (static)."""
-    acc = accounts.select(F.col("id").alias("cliente_id"), F.col("saldo").cast("long").alias("_open"),
-                          (-F.col("limite")).cast("long").alias("_floor"))
-    joined = entries.select("id", "cliente_id", "realizada_em", "tipo", "valor").join(acc, "cliente_id", "left")
-    return joined.groupBy("cliente_id").applyInPandasWithState(
-        _apply, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def replay_stream_to(entries: DataFrame, accounts: DataFrame, out_path: str, checkpoint: str,
-                     once: bool = True) -> StreamingQuery:
-    writer = (replay_stream(entries, accounts).writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")).start()
+
+from ..operators.ledger import replay
+from .broker_streams import BatchSnapshots, _trigger
+
+BALANCE_SCHEMA = "cliente_id long, saldo long"
+
+
+def replay_stream_to(entries: DataFrame, accounts: DataFrame, out_path: str, balances: BatchSnapshots, checkpoint: str,
+                     arrival: Sequence[str] = ("realizada_em", "id"), once: bool = True) -> StreamingQuery:
+    """Apply a stream of entries to the accounts table, in order of the ``arrival`` columns per account.
+
+    ``arrival`` names what numbers the entries as they came in, such as a
+    broker's offset.  Each batch lands in its own ``batch_id=<n>`` folder with
+    status and balance per entry; a batch that is repeated after a failure
+    starts from the same balances and overwrites its folder.
+    """
+    limits = accounts.select(F.col("id").alias("cliente_id"), F.col("saldo").cast("long").alias("_start"),
+                             (-F.col("limite")).cast("long").alias("_floor"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{out_path}/batch_id={batch_id}"
+        known = balances.before(batch_id)
+        moves = (batch.withColumn("_debit", F.col("tipo") == "d").join(limits, "cliente_id", "left")
+                 .join(known.withColumnRenamed("saldo", "_now"), "cliente_id", "left")
+                 .withColumn("_open", F.coalesce("_now", "_start")).drop("_now", "_start"))
+        done = replay(moves, "cliente_id", list(arrival), "valor", "_debit", "_open", "_floor")
+        (done.select(*batch.columns, F.when(F.col("_accepted"), "accepted").otherwise("rejected").alias("status"),
+                     F.col("_after").alias("saldo_apos")).write.mode("overwrite").parquet(path))
+        moved = (spark.read.parquet(path).where(F.col("saldo_apos").isNotNull()).groupBy("cliente_id")
+                 .agg(F.max_by("saldo_apos", F.struct(*arrival)).alias("saldo")))
+        balances.write(batch_id, known.join(moved, "cliente_id", "left_anti").unionByName(moved))
+
+    writer = entries.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, once, "5 seconds").start()
