@@ -1,3 +1,6 @@
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,14 +44,32 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _files(folder):
+    return {str(f) for f in Path(folder).rglob("*.parquet")}
+
+
 def test_silver_loads_are_idempotent(spark, sf001, tmp_path):
     root = str(tmp_path / "wh")
     first = _rows(w.orders_silver_load(spark, sf001, warehouse_dir=root))
+    files = _files(f"{root}/orders_clean")
     second = _rows(w.orders_silver_load(spark, sf001, warehouse_dir=root))
     assert first == second
     items1 = _rows(w.order_items_silver_load(spark, sf001, warehouse_dir=root))
     assert items1 == _rows(w.order_items_silver_load(spark, sf001, warehouse_dir=root))
-    assert len(TableStore(spark, root).versions("orders_clean")) == 2
+    assert files and files == _files(f"{root}/orders_clean")
+
+
+def test_a_change_rewrites_only_its_months(spark, tmp_path):
+    store, columns = TableStore(spark, str(tmp_path)), "id long, at timestamp, row_hash string"
+    rows = lambda *r: spark.createDataFrame([(i, datetime(2024, m, 5), h) for i, m, h in r], columns)
+    assert store.read("t") is None
+    store.upsert("t", rows((1, 1, "a"), (2, 2, "b"), (3, 3, "c"), (4, 4, "d")), ["id"], "at")
+    before = _files(f"{tmp_path}/t")
+    out = store.upsert("t", rows((1, 1, "a"), (2, 3, "x"), (5, 3, "e")), ["id"], "at")
+    assert _rows(out) == _rows(store.read("t")) == _rows(rows((1, 1, "a"), (2, 3, "x"), (3, 3, "c"), (4, 4, "d"), (5, 3, "e")))
+    kept = {f for f in before if "month=202401" in f or "month=202404" in f}
+    assert len(kept) == 2 and _files(f"{tmp_path}/t") & before == kept
+    assert _rows(store.upsert("t", rows(), ["id"], "at")) == _rows(store.read("t"))
 
 
 def test_scd2_history_over_batches_has_no_violations(spark, sf001, tmp_path):

@@ -65,12 +65,14 @@ def stage_orders(raw: DataFrame, as_of: str) -> DataFrame:
         hash_text("total_amount", "number")]))
 
 
+def _merge_orders(store: TableStore, raw: DataFrame, as_of: str) -> DataFrame:
+    return store.upsert("orders_clean", stage_orders(raw, as_of), ["order_id"], "order_date")
+
+
 def orders_silver_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                        warehouse_dir: str | None = None) -> DataFrame:
     """Clean landed orders and upsert them into the silver orders table."""
-    store = _store(spark, warehouse_dir)
-    staged = stage_orders(Tables(spark, tables_dir).raw_orders, as_of)
-    return store.commit("orders_clean", hash_upsert(store.read("orders_clean"), staged, ["order_id"]))
+    return _merge_orders(_store(spark, warehouse_dir), Tables(spark, tables_dir).raw_orders, as_of)
 
 
 ORDERS_SILVER_LOAD_SQL = f"""
@@ -106,13 +108,14 @@ def stage_order_items(raw: DataFrame, as_of: str) -> DataFrame:
         hash_text("discount_amount", "number"), hash_text("updated_at", "timestamp")]))
 
 
+def _merge_items(store: TableStore, raw: DataFrame, as_of: str) -> DataFrame:
+    return store.upsert("order_items_clean", stage_order_items(raw, as_of), ["order_id", "product_id"], "updated_at")
+
+
 def order_items_silver_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                             warehouse_dir: str | None = None) -> DataFrame:
     """Clean landed order items and upsert them into the silver items table."""
-    store = _store(spark, warehouse_dir)
-    staged = stage_order_items(Tables(spark, tables_dir).raw_order_items, as_of)
-    return store.commit("order_items_clean",
-                        hash_upsert(store.read("order_items_clean"), staged, ["order_id", "product_id"]))
+    return _merge_items(_store(spark, warehouse_dir), Tables(spark, tables_dir).raw_order_items, as_of)
 
 
 ORDER_ITEMS_SILVER_LOAD_SQL = f"""
@@ -329,7 +332,7 @@ def date_dimension_build(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     store = _store(spark, warehouse_dir)
     orders = store.read("orders_clean")
     if orders is None:
-        orders = store.commit("orders_clean", stage_orders(Tables(spark, tables_dir).raw_orders, as_of))
+        orders = _merge_orders(store, Tables(spark, tables_dir).raw_orders, as_of)
     return store.commit("dim_tempo", date_dimension(orders, "order_date"))
 
 
@@ -415,10 +418,8 @@ def build_dimensions(spark: SparkSession, tables_dir: str, as_of: str, store: Ta
     """
     t = Tables(spark, tables_dir)
     out = _concurrently({
-        "orders": lambda: store.commit("orders_clean", hash_upsert(
-            store.read("orders_clean"), stage_orders(t.raw_orders, as_of), ["order_id"])),
-        "items": lambda: store.commit("order_items_clean", hash_upsert(
-            store.read("order_items_clean"), stage_order_items(t.raw_order_items, as_of), ["order_id", "product_id"])),
+        "orders": lambda: _merge_orders(store, t.raw_orders, as_of),
+        "items": lambda: _merge_items(store, t.raw_order_items, as_of),
         "products_clean": lambda: store.commit("products_clean", hash_upsert(
             store.read("products_clean"), stage_products(t.raw_products), ["product_id"])),
         "history": lambda: store.commit("dim_customer_scd", customer_history_after(
@@ -565,9 +566,8 @@ def silver_orders_violations(spark: SparkSession, tables_dir: str, as_of: str =
     """Violation counts over the silver orders and items tables, alerting at one or more."""
     t = Tables(spark, tables_dir)
     store = _store(spark, warehouse_dir)
-    orders = store.read("orders_clean") or store.commit("orders_clean", stage_orders(t.raw_orders, as_of))
-    items = store.read("order_items_clean") or store.commit(
-        "order_items_clean", stage_order_items(t.raw_order_items, as_of))
+    orders = store.read("orders_clean") or _merge_orders(store, t.raw_orders, as_of)
+    items = store.read("order_items_clean") or _merge_items(store, t.raw_order_items, as_of)
     both = orders_violations(orders).unionByName(items_violations(items))
     return with_alert(both, ["duplicate_groups", "null_rows", "bad_status", "negative_rows"])
 

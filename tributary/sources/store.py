@@ -4,7 +4,9 @@ Parquet offers no in-place MERGE, UPDATE or DELETE, so each change of a
 table writes its complete next state to a new snapshot folder
 (``<root>/<table>/v=<n>``) and readers take the newest complete one.  A job
 therefore never overwrites the files it is reading, and a failed write leaves
-the previous snapshot current.
+the previous snapshot current.  Large tables that change little are instead
+kept by month (``<root>/<table>/month=<yyyyMM>``), and only months with changes
+are written again.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+
 _DONE = "_SUCCESS"
 
 
@@ -44,10 +48,12 @@ class TableStore:
         return f"{self.root}/{name}/v={version:06d}"
 
     def read(self, name: str) -> DataFrame | None:
-        """The newest complete snapshot, or None when the table does not exist yet."""
+        """The table's current rows (of its newest complete snapshot), or None when it does not exist yet."""
         found = self.versions(name)
         if not found:
-            return None
+            fs, p = self._fs_path(f"{self.root}/{name}")
+            by_month = fs.exists(p) and any(s.getPath().getName().startswith("month=") for s in fs.listStatus(p))
+            return self.spark.read.parquet(f"{self.root}/{name}").drop("month") if by_month else None
         return self.spark.read.parquet(self.location(name, found[-1]))
 
     def commit(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
@@ -60,6 +66,19 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def upsert(self, name: str, rows: DataFrame, keys: list[str], time: str, hash_col: str = "row_hash") -> DataFrame:
+        """Merge ``rows`` (one per key) into a table kept by the month of ``time``.
+
+        New keys are added and rows with another hash replaced; nothing is
+        deleted.  Rows that are stored already touch no file.
+        """
+        stored = self.read(name)
+        if stored is not None:
+            rows = rows.join(stored.select(*keys, hash_col), [*keys, hash_col], "left_anti").select(*rows.columns)
+        dated = rows.withColumn("month", F.date_format(time, "yyyyMM").cast("int"))
+        return upsert_partitions(self.spark, f"{self.root}/{name}", dated, keys, "month",
+                                 new_work_dir(self.spark, f"{name}-staging")).drop("month")
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows to an append-only table (a folder of Parquet parts)."""
         path = f"{self.root}/{name}"
