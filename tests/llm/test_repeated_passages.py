@@ -37,3 +37,11 @@ def test_repeated_rows_and_null_ids_keep_their_words(spark):
     text = " ".join(map(str, range(20)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeats(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 20)]
+
+
+def test_repeated_rows_lose_what_an_earlier_document_holds(spark):
+    text = " ".join(map(str, range(20)))
+    for parts in (1, 3):
+        docs = spark.createDataFrame([(1, text), (2, text), (2, text), (3, "new " + text), (3, "new " + text)], "doc_id long, text string")
+        got = without_repeats(docs.coalesce(1) if parts == 1 else docs.repartition(parts, "doc_id")).collect()
+        assert sorted((r.doc_id, r.n_removed, r.text) for r in got) == [(1, 0, text), (2, 20, ""), (2, 20, ""), (3, 20, "new"), (3, 20, "new")]

@@ -56,8 +56,12 @@ def _numbers(data: bytes, kind) -> np.ndarray:
 
 
 def _pack(shard: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple:
-    """A row of windows in order of document and place; without keys they are known to repeat."""
-    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+    """A row of windows in order of document; without keys they are known to repeat.
+
+    Places rise within a run, so each copy of a repeated row has a run of its own.
+    """
+    fresh = (docs[1:] != docs[:-1]) | (places[1:] < places[:-1])
+    starts = np.flatnonzero(np.append(True, fresh)) if len(docs) else np.zeros(0, np.int64)
     steps = np.diff(places, prepend=0)
     steps[starts] = places[starts]
     data = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes() if len(keys) else b""
