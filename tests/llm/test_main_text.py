@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tributary.llm.main_text import common_lines, main_texts
+from tributary.llm.main_text import GONE, common_lines, main_texts, text_blocks
 
 from .tables import by_id
 
@@ -42,3 +42,18 @@ def test_markup_decides_where_it_can(spark):
     assert got[0] == (text, len(text)) and got[1][0] == text.replace("One", "Uno") and got[2] == got[3] == ("", 0)
     assert got[4][0] == "cut off" and got[5][0] == ("a < b " * 50_000).strip()
     assert main_texts(pages(spark, rows).limit(0)).collect() == []
+
+
+def shown(html):
+    return [text for state, text in text_blocks(html) if state != GONE]
+
+
+def test_names_of_elements_around_an_article_do_not_drop_it():
+    post = "<article class='post comments-open'><p>Text<div class='share'>Share</div></article>"
+    side = "<div class='sidebar'>Side</div>"
+    for page in ("{}", "<html id=navigation><body class='has-sidebar'>{}</body>", "<main class='social'>{}</main>",
+                 "<div class='no-banner'><div id='content-sidebar'>{}</div></div>", "<main><div class='with-sidebar'>{}</div></main>"):
+        assert shown(page.format(post + side)) == ["Text"], page
+    assert shown("<body class='has-sidebar'><p>Text</p>" + side) == ["Text"]
+    comments = "<div class='comments-area'><article class='comment-body'>First!</article></div>"
+    assert shown(f"<main>{post}{comments}</main>") == shown("<article>Text<div class=comments><article>First!</article></div></article>") == ["Text"]

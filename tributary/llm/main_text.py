@@ -31,10 +31,13 @@ ARTICLE = frozenset("article main".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in class, id or role that name the same things.
+# Words in class, id or role that name the same things.  Outside an article they may as well describe the page
+# ("has-sidebar", "comments-open"), so an element that holds an article is judged as if it had no such name.
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "footer menu modal nav navbar navigation newsletter notice notices popup promo related share "
                         "sharing sidebar social sponsor sponsored subscribe".split())
+COMMENT_WORDS = frozenset(("comment", "comments"))
+WHOLE_PAGE = frozenset(("html", "body"))
 
 OPEN, KEPT, GONE = 0, 1, 2
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
@@ -49,15 +52,18 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
     Character references are decoded and white space becomes single spaces.
     """
     html = html or ""
-    blocks: list[tuple[int, str]] = []
-    stack: list[tuple[str, int]] = []
+    blocks: list[tuple[int, str, int]] = []
+    stack: list[tuple[str, int, int]] = []  # name, state, and the number of the innermost element with an aside's name
     parts: list[str] = []
+    asides = [False]  # by number: is it named after comments?
+    holders = {0}  # numbers of those that hold an article
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((stack[-1][1] if stack else OPEN, text))
+            _, state, aside = stack[-1] if stack else ("", OPEN, 0)
+            blocks.append((state, text, aside))
 
     at = 0
     while at < len(html):
@@ -71,7 +77,7 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
             continue
         name = name.lower()
         names = set(re.findall(r"[a-z]+", " ".join(_NAMES.findall(rest)).lower())) if rest and not slash else ()
-        if name in INLINE and not (names and names & ASIDE_WORDS) and not any(n == name for n, _ in stack[-1:]):
+        if name in INLINE and not (names and names & ASIDE_WORDS) and not any(n == name for n, *_ in stack[-1:]):
             if name == "br":
                 parts.append(" ")
             continue
@@ -90,17 +96,27 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
             continue
         if name in ("p", "li") and stack and stack[-1][0] == name:
             stack.pop()
-        state = stack[-1][1] if stack else OPEN
+        _, state, aside = stack[-1] if stack else ("", OPEN, 0)
         if state != GONE:
-            if name in ASIDE or names and names & ASIDE_WORDS or name == "header" and state == OPEN:
+            named = bool(names and names & ASIDE_WORDS)
+            comment = bool(named and names & COMMENT_WORDS)
+            if name in ASIDE or name == "header" and state == OPEN or named and any(n == "article" for n, *_ in stack):
                 state = GONE
             elif name in ARTICLE:
-                state = KEPT
-        stack.append((name, state))
+                if comment and any(asides[a] for *_, a in stack):
+                    state = GONE  # one of the comments, each marked as an article
+                else:
+                    state = KEPT
+                    holders.update(a for *_, a in stack)
+            elif named and name not in WHOLE_PAGE:
+                aside = len(asides)
+                asides.append(comment)
+        stack.append((name, state, aside))
     close()
-    if any(state == KEPT for state, _ in blocks):
-        blocks = [(GONE if state == OPEN else state, text) for state, text in blocks]
-    return blocks
+    found = [(state if aside in holders else GONE, text) for state, text, aside in blocks]
+    if any(state == KEPT for state, _ in found):
+        found = [(GONE if state == OPEN else state, text) for state, text in found]
+    return found
 
 
 def common_lines(a: list[int], b: list[int]) -> list[int]:
