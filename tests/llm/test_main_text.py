@@ -57,3 +57,9 @@ def test_names_of_elements_around_an_article_do_not_drop_it():
     assert shown("<body class='has-sidebar'><p>Text</p>" + side) == ["Text"]
     comments = "<div class='comments-area'><article class='comment-body'>First!</article></div>"
     assert shown(f"<main>{post}{comments}</main>") == shown("<article>Text<div class=comments><article>First!</article></div></article>") == ["Text"]
+
+
+def test_unmarked_text_beside_an_article_is_compared(spark):
+    page = "<div>Home</div><article>Teaser {0}</article><div>Story {0}</div><div>Contact us</div>".format
+    rows = [(f"http://a.example.com/{i}", page(i)) for i in range(3)]
+    assert by_id(main_texts(pages(spark, rows)), "text", key="page_id") == {i: f"Teaser {i}\n\nStory {i}" for i in range(3)}

@@ -4,7 +4,8 @@ Pages of a host share their template, so the lines that a page has in common wit
 the page next to it in URL order (by longest common subsequence) are not its own
 text.  Markup helps where it speaks plainly: lines of a marked article are kept,
 since two articles may quote the same passage, and menus, footers, forms,
-adverts and comments go even where their words differ from page to page.
+adverts and comments go even where their words differ from page to page.  The
+comparison decides all other lines, also beside an article, which may be a teaser.
 """
 
 from __future__ import annotations
@@ -113,10 +114,7 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
                 asides.append(comment)
         stack.append((name, state, aside))
     close()
-    found = [(state if aside in holders else GONE, text) for state, text, aside in blocks]
-    if any(state == KEPT for state, _ in found):
-        found = [(GONE if state == OPEN else state, text) for state, text in found]
-    return found
+    return [(state if aside in holders else GONE, text) for state, text, aside in blocks]
 
 
 def common_lines(a: list[int], b: list[int]) -> list[int]:
