@@ -1,8 +1,10 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tributary.llm.segmentations import SPACE, _mix, decode, default_model, sample, segment, vocabulary
+from tributary.llm.segmentations import SPACE, _mix, decode, default_model, document_segmentations, sample, segment, vocabulary
 
 from .tables import by_id, documents
 
@@ -55,3 +57,17 @@ def test_round_trip_of_odd_texts(spark):
     assert again == {(r.doc_id, r.draw): r.ids for r in rows}
     assert segment(docs.limit(0), default_model()).collect() == []
     assert by_id(segment(docs.filter("doc_id < 2"), default_model()), "ids", "inclusion") == {0: ([], 1.0), 1: ([], 1.0)}
+
+
+def test_documents_are_decoded_again(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    digests = by_id(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest")), "digest")
+    rows = document_segmentations(spark, sf001).select("doc_id", "ids", "text_sha256").collect()
+    assert {r.doc_id for r in rows} == set(digests) and all(r.text_sha256 == digests[r.doc_id] for r in rows)
+
+
+def test_null_and_empty_segmentations_decode():
+    vocab = vocabulary(default_model())
+    pieces = [vocab.pieces.index(SPACE + "the"), vocab.bytes[0xC3], vocab.bytes[0xA9]]
+    assert vocab.decode(pa.array([[1], None, [], pieces, pieces[:2]], pa.list_(pa.int32())).slice(1)) == [None, "", "theé", "the�"]
+    assert vocab.decode(pa.array([[], None], pa.list_(pa.int32()))) == ["", None]

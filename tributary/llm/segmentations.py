@@ -23,9 +23,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..tables import Tables
 
+SEGMENTS = "doc_id long, draw int, ids array<int>, log_prob double, inclusion double"
 SAMPLES = 2
 MODEL_NAME = "piece_bpe_32k.model"
 BATCH_CHARS = 1 << 20
@@ -74,7 +76,8 @@ class Vocabulary:
         n = model.get_piece_size()
         self.pieces = [model.id_to_piece(i) for i in range(n)]
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in range(n) if model.is_byte(i)}
-        self.byte_ids = {i: b for b, i in self.bytes.items()}
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.spellings = pa.array([values.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.pieces)], pa.large_binary())
         usual = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)
                                              or model.is_unused(i) or SPACE in self.pieces[i][1:])]
         total = np.log((1.0 / np.arange(1, n + 1)).sum())
@@ -129,11 +132,17 @@ class Vocabulary:
     def spell(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "replace")]
 
-    def decode(self, ids) -> str:
-        """The text of a segmentation."""
-        data = b"".join(bytes([self.byte_ids[i]]) if i in self.byte_ids else self.pieces[i].replace(SPACE, " ").encode()
-                        for i in ids)
-        return data.decode("utf-8", "replace")[1:]
+    def decode(self, segmentations: pa.ListArray) -> list[str | None]:
+        """The texts of segmentations; null stays null."""
+        spelled = self.spellings.take(segmentations.flatten())
+        if not len(spelled):
+            return ["" if known else None for known in segmentations.is_valid().to_pylist()]
+        _, ends, data = spelled.buffers()
+        counts = segmentations.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.frombuffer(ends, np.int64)[np.append(0, np.cumsum(counts))].tolist()
+        data = memoryview(data)
+        return [str(data[a:b], "utf-8", "replace")[1:] if known else None
+                for a, b, known in zip(cuts, cuts[1:], segmentations.is_valid().to_pylist())]
 
 
 @lru_cache(maxsize=2)
@@ -418,6 +427,14 @@ def segment(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int = 0) -
     segmentation.  Repeated rows give equal rows.  ``decode`` gives every text
     back exactly.
     """
+    return _texts(docs).mapInArrow(_segmenting(model_file, k, seed), SEGMENTS)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _segmenting(model_file: str, k: int, seed: int):
     def run(batches):
         vocab = vocabulary(model_file)
         for batch in batches:
@@ -429,8 +446,7 @@ def segment(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int = 0) -
                     yield from _rows(batch.column(0).take(pa.array(part)), [texts[i] for i in part],
                                      _mix(keys[part] + np.uint64(seed)), vocab, k)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, draw int, ids array<int>, log_prob double, inclusion double")
+    return run
 
 
 def _rows(doc_ids: pa.Array, texts: list[str], seeds: np.ndarray, vocab: Vocabulary, k: int):
@@ -446,17 +462,26 @@ def _rows(doc_ids: pa.Array, texts: list[str], seeds: np.ndarray, vocab: Vocabul
 
 
 def decode(segments: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``draw`` and the ``text`` that the piece ``ids`` spell."""
+    """``segments`` with the ``text`` that the piece ``ids`` spell."""
+    return segments.mapInArrow(_decoding(model_file), StructType([*segments.schema, StructField("text", StringType())]))
+
+
+def _decoding(model_file: str):
     def run(batches):
         vocab = vocabulary(model_file)
         for batch in batches:
-            texts = [None if ids is None else vocab.decode(ids) for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             ["doc_id", "draw", "text"])
+            texts = pa.array(vocab.decode(batch.column("ids")), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
-    return segments.select("doc_id", "draw", "ids").mapInArrow(run, "doc_id long, draw int, text string")
+    return run
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
-    """Distinct sampled segmentations of all documents."""
-    return segment(Tables(spark, tables_dir).documents, model_file or default_model())
+    """Distinct sampled segmentations of all documents, each with a digest of the text it decodes to.
+
+    One Python worker does both, so the vocabulary is in memory once per task.
+    """
+    model_file = model_file or default_model()
+    draw, spell = _segmenting(model_file, SAMPLES, 0), _decoding(model_file)
+    decoded = _texts(Tables(spark, tables_dir).documents).mapInArrow(lambda batches: spell(draw(batches)), f"{SEGMENTS}, text string")
+    return decoded.withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
