@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
-import uuid
 
 
 def work_path(spark: SparkSession, label: str) -> str:
@@ -32,3 +33,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def id_bucket(doc_id: str, buckets: int):
     """Column: CRC-32 of the id written as text, modulo ``buckets`` (null id: as if empty)."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % F.lit(buckets)
+
+
+def whole_numbers(vector: str, scale: int = 256) -> Column:
+    """``floor(scale * x)`` of every entry as a long (held within a long's range); null if one is null or not finite."""
+    parts = F.transform(vector, lambda x: x.cast("double"))
+    sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return F.when(sound, F.transform(parts, lambda x: F.floor(x * scale)))
