@@ -1,10 +1,8 @@
 """Exact top-k search by inner product, pruned by statistics of vector segments.
 
-Cut into segments, a vector is described by each segment's mean and deviation.
-For two vectors these give an upper bound of the inner product (so a lower bound
-of the distance): what the means contribute, plus at most the product of the
-deviations.  Bounds are taken from coarse to fine; a candidate is dropped as soon
-as a bound falls below a query's k-th best score, and the rest are scored in full.
+Bounds from segment means and deviations (``segments.py``) are taken from coarse
+to fine; a candidate is dropped as soon as its bound falls below a query's k-th
+best score, and the rest are scored in full.
 """
 
 from __future__ import annotations
@@ -15,126 +13,86 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import Tables
+from .common import whole_numbers
+from .segments import BLOCK_BYTES, CANDIDATE_BYTES, Comparison, Segmented, answered, best, by_length, exact, floor_of
 
 TOP = 5
-LEVELS = (4, 16)
-QUERY_ROWS = 4096
-CANDIDATE_ROWS = 2048
-
-
-def whole_numbers(embedding: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component as a long; null if any component is null or not finite."""
-    parts = F.transform(embedding, lambda x: x.cast("double"))
-    sound = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(2.0 ** 40)))
-    return F.when(sound, F.transform(parts, lambda x: F.floor(x * scale)))
-
-
-def segment_statistics(x: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row and segment: the mean times the root of its length, and the length of what the mean leaves."""
-    cuts = np.array_split(np.arange(x.shape[1]), min(segments, x.shape[1]))
-    means, rests = [], []
-    for cut in cuts:
-        part = x[:, cut]
-        mean = part.mean(axis=1)
-        means.append(mean * np.sqrt(len(cut)))
-        rests.append(np.sqrt(((part - mean[:, None]) ** 2).sum(axis=1)))
-    return np.stack(means, axis=1), np.stack(rests, axis=1)
 
 
 class Searcher:
     """Keeps the k best candidates seen so far for each of a block of queries of one length."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors.astype(float), k
-        self.levels = [np.hstack(segment_statistics(self.vectors, s)) for s in LEVELS]
+    def __init__(self, queries: Segmented, k: int):
+        self.comparison, self.k = Comparison(queries), k
+        self.ids = queries.ids
         self.best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-        self.least = np.full(len(ids), -np.inf)
-
-    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        x = vectors.astype(float)
-        live = np.ones((len(self.ids), len(ids)), dtype=bool)
-        if np.isfinite(self.least).any():
-            for segments, own in zip(LEVELS, self.levels):
-                bound = own @ np.hstack(segment_statistics(x, segments)).T
-                live &= bound * (1 + 1e-9) + 1e-6 >= self.least[:, None]
-        wanted = np.flatnonzero(live.any(axis=0))
-        if not len(wanted):
-            return
-        scores = self._products(x[wanted], vectors[wanted])
-        usable = live[:, wanted] & (self.ids[:, None] != ids[wanted][None, :]) & (scores >= self.least[:, None])
-        query, at = np.nonzero(usable)
-        self._keep(query, scores[query, at].astype(np.int64), ids[wanted][at])
-
-    def _products(self, x: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        # Sums below 2^53 are exact in floating point.
-        if np.abs(self.vectors).max(initial=0) * np.abs(x).max(initial=0) * x.shape[1] < 2.0 ** 53:
-            return self.vectors @ x.T
-        return self.vectors.astype(np.int64) @ whole.T
-
-    def _keep(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        query, score, ids = (np.concatenate(p) for p in zip(self.best, (query, score, ids)))
-        order = np.lexsort((ids, -score, query))
-        query, score, ids = query[order], score[order], ids[order]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        full = place == self.k - 1
-        self.least[query[full]] = score[full]
-        self.best = tuple(c[place < self.k] for c in (query, score, ids))
-
-
-def top_products(vectors: DataFrame, queries: Column, k: int = TOP, query_rows: int = QUERY_ROWS) -> DataFrame:
+        self.least = np.full(len(self.ids), -np.inf)
+
+    def add(self, rows: Segmented) -> None:
+        found = [self.best]
+        for tile, columns, scores, live in self.comparison.pairs(rows, self.least, np.full(len(self.ids), np.inf)):
+            live = live & (self.ids[tile, None] != rows.ids[columns]) & (scores >= self.least[tile, None])
+            query, at = np.nonzero(live)
+            score = scores[query, at]
+            found.append((tile[query], score if score.dtype == object else score.astype(np.int64), rows.ids[columns[at]]))
+        query, score, ids = (np.concatenate(c) for c in zip(*found))
+        kept, last = best(query, score, ids, self.k)
+        self.best = query[kept], score[kept], ids[kept]
+        self.least[query[kept][last]] = floor_of(score[kept][last])
+
+
+def top_products(vectors: DataFrame, queries: Column, k: int = TOP, within: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The ``k`` rows of highest inner product for every row that ``queries`` selects.
 
     ``vectors`` has ``vec_id`` and ``embedding``; components are compared as
     ``floor(256 * x)`` in whole numbers.  Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.  A row is no
-    partner of a query with its own id.  Rows with a null id, a null vector or a
-    component that is null or not finite take no part, and only vectors of equal
-    length meet.  A repeated query is answered once; repeated candidates each
-    count.  With fewer candidates than ``k`` all are returned.
-
-    Queries are sent out in blocks of about ``query_rows``; every task passes on
-    its k best for each query of the block, so no pair table arises.
+    ``vec_id`` and ``score``; ties go to the smaller ``vec_id``.  With ``within``,
+    a column of whole numbers, only rows that are equal in it meet, and null meets nothing.
+
+    A row is no partner of a query with its own id.  Rows with a null id, a null
+    vector or a component that is null or not finite take no part, and only vectors
+    of equal length meet.  A repeated query is answered once, different vectors
+    under one id together; repeated candidates each count.  With fewer candidates
+    than ``k`` all are returned.  Scores are exact; one beyond the range of a long
+    that would be returned is an error.
+
+    Queries are sent out in blocks of about ``block_bytes``, and the hits of each
+    block are stored before the next one; every task passes on its k best for each
+    query of the block, so no pair table arises.
     """
-    rows = (vectors.select(F.col("vec_id").cast("long"), whole_numbers(F.col("embedding")).alias("v"), queries.alias("asked"))
+    group = F.col(within) if within else F.lit(0)
+    rows = (vectors.filter(F.col(within).isNotNull() if within else F.lit(True))
+            .select(F.col("vec_id").cast("long"), whole_numbers("embedding").alias("v"), group.cast("long").alias("group"), queries.alias("asked"))
             .filter("vec_id is not null and size(v) > 0"))
-    asked = rows.filter("asked").select("vec_id", "v").distinct()
-    blocks = max(1, -(-asked.count() // query_rows))
-    found = None
-    for block in range(blocks):
-        part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        hits = rows.select("vec_id", "v").mapInArrow(_searching(part, k), "query_id long, vec_id long, score long")
-        found = hits if found is None else found.unionByName(hits)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
 
+    def answer(block: pa.RecordBatch) -> DataFrame:
+        hits = rows.select("vec_id", "v", "group").mapInArrow(_searching(block, k), "query_id long, vec_id long, score decimal(38,0)")
+        return (hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", F.col("score").cast("long")))
+
+    return answered(rows.filter("asked").select("vec_id", "v", "group").distinct(), answer,
+                    "query_id long, rank int, vec_id long, score long", block_bytes)
 
-def _by_length(ids: pa.Array, vectors: pa.Array):
-    """Groups of rows with vectors of equal length, as arrays."""
-    lengths = np.asarray(vectors.value_lengths())
-    ids = np.asarray(ids)
-    for length in np.unique(lengths):
-        at = np.flatnonzero(lengths == length)
-        yield int(length), ids[at], np.asarray(vectors.take(pa.array(at)).flatten()).reshape(len(at), int(length))
 
+def _grouped(batch: pa.RecordBatch, most_bytes: int):
+    """Vectors by length and group."""
+    for length, part, vectors in by_length(batch, most_bytes):
+        ids, groups = part["vec_id"].to_numpy(), part["group"].to_numpy()
+        for group in np.unique(groups):
+            yield (length, int(group)), Segmented(ids[groups == group], vectors[groups == group])
 
-def _searching(queries: pa.Table, k: int):
-    queries = queries.combine_chunks()
 
+def _searching(queries: pa.RecordBatch, k: int):
     def run(batches):
-        searchers = {}
-        for chunk in queries.to_batches():
-            for length, ids, vectors in _by_length(chunk.column(0), chunk.column(1)):
-                searchers[length] = Searcher(ids, vectors, k)
+        searchers = {key: Searcher(own, k) for key, own in _grouped(queries, 2 * queries.nbytes)}
         for batch in batches:
-            for start in range(0, batch.num_rows, CANDIDATE_ROWS):
-                part = batch.slice(start, CANDIDATE_ROWS)
-                for length, ids, vectors in _by_length(part.column(0), part.column(1)):
-                    if length in searchers:
-                        searchers[length].add(ids, vectors)
+            for key, rows in _grouped(batch, CANDIDATE_BYTES):
+                if key in searchers:
+                    searchers[key].add(rows)
         for s in searchers.values():
             query, score, ids = s.best
-            yield pa.RecordBatch.from_arrays([pa.array(s.ids[query]), pa.array(ids), pa.array(score)],
+            yield pa.RecordBatch.from_arrays([pa.array(s.ids[query]), pa.array(ids), exact(score)],
                                              ["query_id", "vec_id", "score"])
 
     return run
