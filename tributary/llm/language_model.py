@@ -23,7 +23,8 @@ from ..tables import Tables
 from .common import id_bucket, shuffle_partitions, stored
 
 FOLDS, TEST_FOLD, TUNING_FOLD = 7, 2, 3
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 5_000_000
+SHARD_BYTES = 16_000_000
 STEPS = 8  # cells per doubling when held-out probabilities are tallied
 ROUNDS = 60
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -63,18 +64,7 @@ def _shards(keys: np.ndarray, n: int):
     return np.split(order, np.searchsorted(shard[order], np.arange(1, n)))
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """The low six bytes of each key; the shard already tells the rest apart."""
-    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _unpack(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // 6, 8), np.uint8)
-    keys[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return keys.view(np.uint64).ravel()
-
-
-def _ask(n: int):
+def _ask(shards: int):
     def run(table: pa.Table) -> pa.Table:
         batch = Batch(table["text"].to_pylist())
         fold = table["fold"].to_numpy()[batch.owner]
@@ -83,8 +73,8 @@ def _ask(n: int):
         for kind, keys, at in batch.keys():
             train = np.bincount(at, weights=fold != TEST_FOLD, minlength=len(keys)).astype(np.uint32)
             tuning = np.bincount(at, weights=fold == TUNING_FOLD, minlength=len(keys)).astype(np.uint32)
-            rows += [(s, number, kind, _pack(keys[p]), train[p].tobytes(), tuning[p].tobytes())
-                     for s, p in enumerate(_shards(keys, n)) if len(p)]
+            rows += [(s, number, kind, keys[p].tobytes(), train[p].tobytes(), tuning[p].tobytes())
+                     for s, p in enumerate(_shards(keys, shards)) if len(p)]
         kinds = [pa.int32()] * 3 + [pa.binary()] * 3
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                     ["shard", "batch", "kind", "keys", "train", "tuning"])
@@ -98,7 +88,7 @@ def _answer(table: pa.Table) -> pa.Table:
     shard, kinds = table["shard"][0].as_py(), table["kind"].to_numpy()
     for kind in np.unique(kinds):
         part = table.filter(pa.array(kinds == kind))
-        keys = [_unpack(b) for b in part["keys"].to_pylist()]
+        keys = [np.frombuffer(b, np.uint64) for b in part["keys"].to_pylist()]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = [np.bincount(at, weights=np.frombuffer(b"".join(part[c].to_pylist()), np.uint32), minlength=len(distinct))
                   .astype(np.uint32) for c in ("train", "tuning")]
@@ -113,13 +103,13 @@ def _answer(table: pa.Table) -> pa.Table:
                                 ["batch", "kind", "shard", "train", "tuning"])
 
 
-def _counts(batch: Batch, answers: pa.Table, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _counts(batch: Batch, answers: pa.Table, shards: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Training and tuning counts of the batch's distinct words, then of its pairs."""
     found = []
     by = {(k, s): (x, y) for k, s, x, y in zip(*(answers[c].to_pylist() for c in ("kind", "shard", "train", "tuning")))}
     for kind, keys, _ in batch.keys():
         train, tuning = np.zeros(len(keys)), np.zeros(len(keys))
-        for s, places in enumerate(_shards(keys, n)):
+        for s, places in enumerate(_shards(keys, shards)):
             if len(places):
                 x, y = by[kind, s]
                 train[places], tuning[places] = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
@@ -134,12 +124,12 @@ def _estimates(batch: Batch, word: np.ndarray, pair: np.ndarray, total: float):
     return bucket, pair[batch.pair] / np.maximum(context, 1), word[batch.word] / max(total, 1)
 
 
-def _tally(n: int, total: float, flat: float):
+def _tally(shards: int, total: float, flat: float):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         cells, weights = np.zeros((0, 3), np.int64), np.zeros(0, np.int64)
         if docs.num_rows:
             batch = Batch(docs["text"].to_pylist())
-            (word, word_own), (pair, pair_own) = _counts(batch, answers, n)
+            (word, word_own), (pair, pair_own) = _counts(batch, answers, shards)
             bucket, p2, p1 = _estimates(batch, word - word_own, pair - pair_own, total)
             grade = lambda p: np.where(p > 0, np.rint(np.log2(np.maximum(p, 1e-300) / flat) * STEPS), -9999).astype(np.int64)
             cells, weights = np.unique(np.stack([bucket, grade(p2), grade(p1)], axis=1), axis=0, return_counts=True)
@@ -168,13 +158,13 @@ def mixture_weights(cells: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _score(n: int, total: float, vocabulary: float, weights: np.ndarray):
+def _score(shards: int, total: float, vocabulary: float, weights: np.ndarray):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["doc_id", "fold", "n_tokens", "n_known", "base_score", "score"]
         if not docs.num_rows:
             return pa.Table.from_arrays([pa.array([], t) for t in [pa.int64()] * 4 + [pa.float64()] * 2], names)
         batch = Batch(docs["text"].to_pylist())
-        (word, _), (pair, _) = _counts(batch, answers, n)
+        (word, _), (pair, _) = _counts(batch, answers, shards)
         bucket, p2, p1 = _estimates(batch, word, pair, total)
         mix = weights[bucket]
         p = mix[:, 0] * p2 + mix[:, 1] * p1 + mix[:, 2] / (vocabulary + 1)
@@ -201,21 +191,22 @@ def text_scores(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), id_bucket("doc_id", FOLDS).alias("fold"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(int(size // batch_bytes) + 1, shuffle_partitions(spark))
+    shards = max(int(size // SHARD_BYTES) + 1, shuffle_partitions(spark))
     spread = F.xxhash64("doc_id", "text")
     # Tuning documents have batches of their own, which come after the others.
     rows = rows.withColumn("batch", F.when(F.col("fold") == TUNING_FOLD, n + F.pmod(spread, F.lit(n // FOLDS + 1)))
                            .otherwise(F.pmod(spread, F.lit(n))).cast("int"))
-    answers = stored(rows.groupBy("batch").applyInArrow(_ask(n), _ASK).groupBy("shard").applyInArrow(_answer, _ANSWER), "counts")
+    answers = stored(rows.groupBy("batch").applyInArrow(_ask(shards), _ASK).groupBy("shard").applyInArrow(_answer, _ANSWER), "counts")
     total, own, vocabulary = 0, 0, 0
     for row in answers.filter("batch = -1").select("train").toLocalIterator():
         sums = np.frombuffer(row[0], np.uint64)
         total, own, vocabulary = total + int(sums[0]), own + int(sums[1]), vocabulary + int(sums[2])
     cells = (rows.filter(F.col("batch") >= n).groupBy("batch").cogroup(answers.filter(F.col("batch") >= n).groupBy("batch"))
-             .applyInArrow(_tally(n, total - own, 1 / (vocabulary + 1)), "bucket long, pair long, word long, n long")
+             .applyInArrow(_tally(shards, total - own, 1 / (vocabulary + 1)), "bucket long, pair long, word long, n long")
              .groupBy("bucket", "pair", "word").agg(F.sum("n")).toArrow())
     weights = mixture_weights(np.stack([c.to_numpy() for c in cells.columns], axis=1).astype(np.int64).reshape(-1, 4))
     scored = (rows.groupBy("batch").cogroup(answers.filter("batch >= 0").groupBy("batch"))
-              .applyInArrow(_score(n, total, vocabulary, weights),
+              .applyInArrow(_score(shards, total, vocabulary, weights),
                             "doc_id long, fold long, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", (F.col("fold") == TEST_FOLD).alias("held_out"), "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
