@@ -57,11 +57,26 @@ class Batch:
         return ((0, self.words, self.word), (1, self.pairs, self.pair))
 
 
-def _shards(keys: np.ndarray, n: int):
-    """Places of the keys of each shard, in key order."""
-    shard = (keys >> np.uint64(40)) % np.uint64(n)
-    order = np.argsort(shard, kind="stable")
-    return np.split(order, np.searchsorted(shard[order], np.arange(1, n)))
+def _shards(keys: np.ndarray, n: int) -> list[slice]:
+    """Where the keys of each shard stand; keys are in order, and a shard is a range of them."""
+    shard = ((keys >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+    ends = np.searchsorted(shard, np.arange(n + 1))
+    return [slice(a, b) for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane; planes of high bytes are nearly all zero and compress away."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T).tobytes()
+
+
+def _numbers(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Keys in order, as the steps between them: shorter numbers than the keys."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _ask(shards: int):
@@ -73,8 +88,8 @@ def _ask(shards: int):
         for kind, keys, at in batch.keys():
             train = np.bincount(at, weights=fold != TEST_FOLD, minlength=len(keys)).astype(np.uint32)
             tuning = np.bincount(at, weights=fold == TUNING_FOLD, minlength=len(keys)).astype(np.uint32)
-            rows += [(s, number, kind, keys[p].tobytes(), train[p].tobytes(), tuning[p].tobytes())
-                     for s, p in enumerate(_shards(keys, shards)) if len(p)]
+            rows += [(s, number, kind, _steps(keys[p]), _planes(train[p]), _planes(tuning[p]))
+                     for s, p in enumerate(_shards(keys, shards)) if p.stop > p.start]
         kinds = [pa.int32()] * 3 + [pa.binary()] * 3
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                     ["shard", "batch", "kind", "keys", "train", "tuning"])
@@ -88,12 +103,12 @@ def _answer(table: pa.Table) -> pa.Table:
     shard, kinds = table["shard"][0].as_py(), table["kind"].to_numpy()
     for kind in np.unique(kinds):
         part = table.filter(pa.array(kinds == kind))
-        keys = [np.frombuffer(b, np.uint64) for b in part["keys"].to_pylist()]
+        keys = [np.cumsum(_numbers(b, np.uint64), dtype=np.uint64) for b in part["keys"].to_pylist()]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = [np.bincount(at, weights=np.frombuffer(b"".join(part[c].to_pylist()), np.uint32), minlength=len(distinct))
+        totals = [np.bincount(at, weights=np.concatenate([_numbers(b, np.uint32) for b in part[c].to_pylist()]), minlength=len(distinct))
                   .astype(np.uint32) for c in ("train", "tuning")]
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        rows += [(b, int(kind), shard, x[a].tobytes(), y[a].tobytes()) for b, a, x, y in
+        rows += [(b, int(kind), shard, _planes(x[a]), _planes(y[a])) for b, a, x, y in
                  ((b, a, *totals) for b, a in zip(part["batch"].to_pylist(), np.split(at, ends)))]
         if kind == 0:
             sums = np.array([totals[0].sum(), totals[1].sum(), np.count_nonzero(totals[0])], dtype=np.uint64)
@@ -110,9 +125,8 @@ def _counts(batch: Batch, answers: pa.Table, shards: int) -> list[tuple[np.ndarr
     for kind, keys, _ in batch.keys():
         train, tuning = np.zeros(len(keys)), np.zeros(len(keys))
         for s, places in enumerate(_shards(keys, shards)):
-            if len(places):
-                x, y = by[kind, s]
-                train[places], tuning[places] = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            if places.stop > places.start:
+                train[places], tuning[places] = (_numbers(data, np.uint32) for data in by[kind, s])
         found.append((train, tuning))
     return found
 
