@@ -24,7 +24,7 @@ def test_positions_and_ranks_match_single_window(spark, tied, buckets):
 
 @pytest.mark.parametrize("buckets", [1, 4])
 def test_ntile_matches_sql(spark, tied, buckets):
-    a = with_ntile(tied, [("k", False)], 5, "t", buckets=buckets)
+    a = with_ntile(tied, [("k", False)], 5, "t", pieces=buckets)
     b = tied.select("*", F.ntile(5).over(Window.orderBy("k")).alias("t"))
     assert a.exceptAll(b).count() == 0
 
@@ -40,7 +40,7 @@ def test_neighbours_with_a_hot_group(spark):
     df = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("c"),
                                   F.col("id").alias("k"), (F.col("id") % 17).cast("timestamp").alias("t"),
                                   F.col("id").cast("double").alias("v"))
-    got = neighbour_values(df, ["c"], [(F.col("t"), True), (F.col("k"), True)], "v", "prev", "nxt", buckets=5)
+    got = neighbour_values(df, ["c"], [(F.col("t"), True), (F.col("k"), True)], "v", "prev", "nxt", pieces=5)
     w = Window.partitionBy("c").orderBy(F.col("t").desc(), F.col("k").desc())
     want = df.select("*", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("nxt"))
     assert got.select(*want.columns).exceptAll(want).count() == 0
@@ -59,7 +59,7 @@ def test_neighbours_and_positions_across_buckets(spark, buckets):
     # Made-up rows: group 0 holds a third of all rows.
     df = spark.range(2000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 40).alias("c"),
                                   F.col("id").alias("k"), F.col("id").cast("double").alias("v"))
-    got = neighbour_values(df, ["c"], [(F.col("k"), False)], "v", "prev", "nxt", position="pos", buckets=buckets)
+    got = neighbour_values(df, ["c"], [(F.col("k"), False)], "v", "prev", "nxt", position="pos", pieces=buckets)
     w = Window.partitionBy("c").orderBy("k")
     want = df.select("*", F.lag("v").over(w).alias("prev"), F.lead("v").over(w).alias("nxt"),
                      F.row_number().over(w).cast("int").alias("pos"))
@@ -75,6 +75,6 @@ def test_exact_quantiles_match_numpy(spark):
     values = [5.0] * 700 + [float(i % 97) for i in range(1400)] + [1e6]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     for buckets in (1, 7):
-        got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], buckets=buckets)
+        got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], pieces=buckets)
         want = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.9, 1.0])
         assert np.allclose([got[q] for q in (0.0, 0.25, 0.5, 0.9, 1.0)], want)

@@ -191,3 +191,8 @@ def test_items_guard_names_every_failing_rule(spark):
         w.guard_order_items(good.unionByName(bad))
     for rule in ("null_order_id", "quantity_type", "price_range", "discount_range", "updated_at_type"):
         assert rule in str(err.value)
+
+
+def test_a_second_audit_run_adds_nothing(spark, sf001, tmp_path):
+    first = warehouse.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count()
+    assert first and warehouse.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count() == first

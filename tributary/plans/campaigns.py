@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import ratio
+from ..operators.sequence import asof_join
 
 
 def _is(kind: str) -> Column:
@@ -50,3 +51,22 @@ def campaign_conversions(events: DataFrame) -> DataFrame:
         ratio(F.col("receita"), F.col("spend")).alias("roas"),
         ratio(F.col("receita"), F.col("clicks")).alias("receita_por_clique"),
         (F.col("receita") - F.col("spend")).alias("margem"))
+
+
+def last_click_attribution(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Clicks, spend, attributed purchases, revenue and return on spend of each campaign.
+
+    A purchase (``user_id``, ``ts``, ``value``) belongs to the campaign that its
+    buyer clicked last at or before it; of several ``clicks`` (also ``event_id`` and
+    ``campanha``) at that time the largest event decides.  Purchases without one
+    form the null campaign.
+    """
+    last = clicks.groupBy("user_id", F.col("ts").alias("clicked_at")).agg(F.max(F.struct("event_id", "campanha")).alias("click"))
+    credited = asof_join(purchases.select("user_id", "ts", "value"), last, ["user_id"], "ts", "clicked_at")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0.0))
+    events = (clicks.select("campanha", F.lit(1).alias("clique"), F.col("value").alias("gasto"), F.lit(0).alias("compra"), F.lit(0.0).alias("receita"))
+              .unionByName(credited.select(F.col("click.campanha").alias("campanha"), F.lit(0).alias("clique"), F.lit(0.0).alias("gasto"),
+                                           F.lit(1).alias("compra"), F.col("value").alias("receita"))))
+    sums = events.groupBy("campanha").agg(F.sum("clique").alias("cliques"), total("gasto").alias("gasto"), F.sum("compra").alias("compras"),
+                                          total("receita").alias("receita"))
+    return sums.select("*", ratio(F.col("receita"), F.col("gasto")).alias("roas"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k_with_ties
+from ..operators.sequence import asof_join
 from ..session import new_work_dir
 from ..sources.files import inferred_csv_scan
 from ..sources.views import named_view, table_sink
@@ -222,3 +223,45 @@ SELECT id_venda, data_venda, CAST(data_venda AS DATE) AS data, year(data_venda)
        quantidade * CAST(preco_unitario AS DOUBLE) AS receita_venda, canal_venda
 FROM shop_sales JOIN shop_customers USING (id_cliente) JOIN shop_products USING (id_produto)
 """
+
+
+def market_states(quotes: DataFrame) -> DataFrame:
+    """The market of every product after each time it was quoted: ``id_produto``, ``desde``, ``concorrentes``, ``menor_preco``.
+
+    A quote holds until the same competitor next quotes the product; of several
+    quotes at one time the lowest holds.
+    """
+    held = quotes.groupBy("id_produto", "nome_concorrente", "data_coleta").agg(F.min("preco_concorrente").alias("preco"))
+    times = quotes.select("id_produto", F.col("data_coleta").alias("desde")).distinct()
+    moments = times.join(quotes.select("id_produto", "nome_concorrente").distinct(), "id_produto")
+    return (asof_join(moments, held, ["id_produto", "nome_concorrente"], "desde", "data_coleta")
+            .groupBy("id_produto", "desde").agg(F.count("preco").alias("concorrentes"), F.min("preco").alias("menor_preco")))
+
+
+def market_price_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale line beside what competitors asked for the product at that moment.
+
+    Later quotes never change a sale's row.  Without a quote in force
+    ``concorrentes`` is 0 and the comparison is null.
+    """
+    t = Tables(spark, tables_dir)
+    sales = t.shop_sales.select("id_venda", "data_venda", "id_produto", "preco_unitario")
+    price, least = F.col("preco_unitario"), F.col("menor_preco")
+    return (asof_join(sales, market_states(t.competitor_prices), ["id_produto"], "data_venda", "desde")
+            .select("id_venda", "data_venda", "id_produto", "preco_unitario", F.coalesce("concorrentes", F.lit(0)).cast("long").alias("concorrentes"),
+                    "menor_preco", (price > least).alias("mais_caro"),
+                    F.when(least > 0, (price - least).cast("double") * 100 / least.cast("double")).alias("diferenca_pct")))
+
+
+MARKET_PRICE_AT_SALE_SQL = """
+WITH q AS (SELECT id_produto, nome_concorrente, data_coleta, min(preco_concorrente) AS preco FROM competitor_prices GROUP BY ALL),
+v AS (SELECT *, lead(data_coleta) OVER (PARTITION BY id_produto, nome_concorrente ORDER BY data_coleta) AS ate FROM q),
+s AS (SELECT *, row_number() OVER () AS n FROM shop_sales),
+m AS (SELECT s.n, count(*) AS concorrentes, min(v.preco) AS menor_preco
+      FROM s JOIN v ON s.id_produto = v.id_produto AND v.data_coleta <= s.data_venda AND (v.ate IS NULL OR s.data_venda < v.ate)
+      GROUP BY s.n)
+SELECT id_venda, data_venda, id_produto, preco_unitario, coalesce(concorrentes, 0) AS concorrentes, menor_preco,
+       preco_unitario > menor_preco AS mais_caro,
+       CASE WHEN menor_preco > 0 THEN CAST(preco_unitario - menor_preco AS DOUBLE) * 100 / CAST(menor_preco AS DOUBLE) END AS diferenca_pct
+FROM s LEFT JOIN m USING (n)
+"""

@@ -798,9 +798,8 @@ def change_audit(df: DataFrame, key: str, ts: Column, col: str) -> DataFrame:
     """One row per update of ``col``: old and new value and time, unchanged values included.
 
     Rows of a key are ordered by time and then all columns (nulls first); the
-    first row is the insert.  Previous values and positions come from one
-    distributed numbering, so a key holding a third of the rows is spread
-    over all tasks rather than sorted in one window.
+    first row is the insert.  A key that holds very many rows is cut into pieces
+    rather than sorted in one window.
     """
     rows = df.withColumn("_t", ts).where(F.col(key).isNotNull() & F.col("_t").isNotNull())
     spec = [(F.col("_t"), False)] + [(F.col(c), False) for c in df.columns]
@@ -811,11 +810,11 @@ def change_audit(df: DataFrame, key: str, ts: Column, col: str) -> DataFrame:
 
 def customer_change_audit(spark: SparkSession, tables_dir: str, column: str = "city",
                           audit_dir: str | None = None) -> DataFrame:
-    """Audit trail of updates to a customer column, appended to the audit table."""
+    """Audit trail of updates to a customer column; updates that the audit table lacks are appended to it."""
     raw = Tables(spark, tables_dir).raw_customers
     audit = change_audit(raw, "customer_id", parse_timestamp("last_update_date"), column)
     store = TableStore(spark, audit_dir or new_work_dir(spark, "audit"))
-    return store.append(f"customer_{column}_audit", audit)
+    return store.append(f"customer_{column}_audit", audit, ["customer_id", "seq"])
 
 
 CUSTOMER_CHANGE_AUDIT_SQL = f"""

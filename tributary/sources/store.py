@@ -79,9 +79,16 @@ class TableStore:
         return upsert_partitions(self.spark, f"{self.root}/{name}", dated, keys, "month",
                                  new_work_dir(self.spark, f"{name}-staging")).drop("month")
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to an append-only table (a folder of Parquet parts)."""
+    def append(self, name: str, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+        """Append rows to an append-only table (a folder of Parquet parts).
+
+        With ``keys``, only rows whose keys the table does not hold yet, so that a
+        second run with the same rows adds nothing.
+        """
         path = f"{self.root}/{name}"
+        fs, p = self._fs_path(path)
+        if keys and fs.exists(p):
+            df = df.join(self.spark.read.parquet(path).select(*keys), keys, "left_anti").select(*df.columns)
         df.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
 
