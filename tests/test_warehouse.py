@@ -194,5 +194,5 @@ def test_items_guard_names_every_failing_rule(spark):
 
 
 def test_a_second_audit_run_adds_nothing(spark, sf001, tmp_path):
-    first = warehouse.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count()
-    assert first and warehouse.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count() == first
+    first = w.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count()
+    assert first and w.customer_change_audit(spark, sf001, audit_dir=str(tmp_path)).count() == first

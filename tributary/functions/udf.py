@@ -6,6 +6,8 @@ Arrow batches through a pandas UDF, never one row at a time.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable
 
 import pandas as pd
@@ -15,9 +17,20 @@ from pyspark.sql import types as T
 
 
 def apply_function(col: str | Column, fn: Callable, return_type: T.DataType | str) -> Column:
-    """``fn`` applied to every non-null value of ``col``; nulls stay null."""
+    """``fn`` applied to every non-null value of ``col``; nulls stay null.
+
+    ``fn`` is called once for each distinct value of an Arrow batch.
+    """
     @F.pandas_udf(return_type)
     def run(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v))
+        codes, distinct = pd.factorize(values)  # missing values get code -1
+        results = pd.Series([*(fn(v) for v in distinct), None], dtype=object)
+        return pd.Series(results.to_numpy()[codes], index=values.index)
 
     return run(F.col(col) if isinstance(col, str) else col)
+
+
+def safe_name(text: str) -> str:
+    """A name for columns and files: no accents, '_' for spaces, then only ASCII letters, digits and '_', in lower case."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
+    return re.sub("[^A-Za-z0-9_]", "", plain.replace(" ", "_")).lower()

@@ -87,7 +87,7 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
         fields = keyed.select(key.alias("k")).schema["k"].dataType.fields
         literals = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
                     for b in bounds]
-        bucket = _bucket_search(key, literals, 0, len(literals))
+        bucket = bucket_search(key, literals, 0, len(literals))
     else:
         bucket = F.lit(0)
     keyed = keyed.withColumn("_b", bucket.cast("int"))
@@ -127,7 +127,7 @@ def global_positions(df: DataFrame, order: Sequence[tuple[str, bool]],
     return out.drop("_b", "_rn", "_off", *names)
 
 
-def _bucket_search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+def bucket_search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     """Bucket of ``key`` among sorted boundaries: the number of boundaries <= key.
 
     A balanced tree of comparisons, so a row costs about log2(buckets)
@@ -136,8 +136,8 @@ def _bucket_search(key: Column, bounds: list[Column], lo: int, hi: int) -> Colum
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_search(key, bounds, lo, mid)) \
-        .otherwise(_bucket_search(key, bounds, mid + 1, hi))
+    return F.when(key < bounds[mid], bucket_search(key, bounds, lo, mid)) \
+        .otherwise(bucket_search(key, bounds, mid + 1, hi))
 
 
 def ntile_from_position(position: Column, total: Column, n: int) -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.udf import apply_function, safe_name
 from ..operators.ranking import top_k_with_ties
 from ..operators.sequence import asof_join
 from ..session import new_work_dir
@@ -265,3 +266,19 @@ SELECT id_venda, data_venda, id_produto, preco_unitario, coalesce(concorrentes,
        CASE WHEN menor_preco > 0 THEN CAST(preco_unitario - menor_preco AS DOUBLE) * 100 / CAST(menor_preco AS DOUBLE) END AS diferenca_pct
 FROM s LEFT JOIN m USING (n)
 """
+
+
+def product_clean_names(spark: SparkSession, tables_dir: str, clean: Callable[[str], str] = safe_name) -> DataFrame:
+    """Names, categories and brands of products after the caller's text function; null stays null."""
+    return Tables(spark, tables_dir).shop_products.select(
+        "id_produto", apply_function("nome_produto", clean, "string").alias("nome_limpo"),
+        apply_function("categoria", clean, "string").alias("categoria_limpa"), apply_function("marca", clean, "string").alias("marca_limpa"))
+
+
+_SAFE_SQL = "lower(regexp_replace(replace(strip_accents({0}), ' ', '_'), '[^A-Za-z0-9_]', '', 'g'))"
+
+PRODUCT_CLEAN_NAMES_SQL = f"""
+SELECT id_produto, {_SAFE_SQL.format('nome_produto')} AS nome_limpo, {_SAFE_SQL.format('categoria')} AS categoria_limpa,
+       {_SAFE_SQL.format('marca')} AS marca_limpa
+FROM shop_products
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ranking import bucket_search
+
 # CSV settings that keep values exactly as written: no trimming, and
 # timestamps to the microsecond.
 EXACT_CSV = {
@@ -160,6 +163,32 @@ def write_clustered(df: DataFrame, path: str, key: str, spread: Sequence[str] =
      .write.mode("overwrite").option("parquet.block.size", row_group_bytes).parquet(path))
 
 
+def write_interleaved(df: DataFrame, path: str, keys: Sequence[str], row_group_bytes: int = 8 * 1024 * 1024,
+                      rows_per_cell: int = 50_000) -> None:
+    """Write one copy of a table in which lookups by any one of ``keys`` read little.
+
+    Each key's range is cut into equally busy parts (from a bounded sample), and rows
+    are ordered by the interleaved bits of their part numbers (a Z-order).  A row
+    group then covers a narrow range of every key, so Parquet's minima and maxima
+    rule most of them out for a value of any key; Bloom filters help with the rest.
+    """
+    count = df.count()
+    bits = max(1, math.ceil(math.log2(max(count / rows_per_cell, 1)) / len(keys)))
+    sample = df.select(*keys).sample(min(1.0, 100 * 2 ** bits / max(count, 1)), seed=11).collect()
+    place = F.lit(0)
+    for i, key in enumerate(keys):
+        values = sorted(r[key] for r in sample if r[key] is not None)
+        cuts = sorted({values[len(values) * n // 2 ** bits] for n in range(1, 2 ** bits)}) if values else []
+        part = F.when(F.col(key).isNull(), 0).otherwise(bucket_search(F.col(key), [F.lit(c) for c in cuts], 0, len(cuts)))
+        for bit in range(bits):
+            place = place + F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), bit * len(keys) + i)
+    writer = (df.withColumn("_place", place).repartitionByRange("_place", *keys).sortWithinPartitions("_place", *keys).drop("_place")
+              .write.option("parquet.block.size", row_group_bytes).option("parquet.bloom.filter.max.bytes", 128 * 1024))
+    for key in keys:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    writer.parquet(path)
+
+
 def copy_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target_dir: str,
                 parallel: int = 4) -> DataFrame:
     """Copy tables unchanged (replacing earlier copies) and count the rows read back from each copy.

@@ -79,6 +79,12 @@ class TableStore:
         return upsert_partitions(self.spark, f"{self.root}/{name}", dated, keys, "month",
                                  new_work_dir(self.spark, f"{name}-staging")).drop("month")
 
+    def latest_value(self, name: str, column: str):
+        """The largest value of ``column`` in an append-only table, or None."""
+        path = f"{self.root}/{name}"
+        fs, p = self._fs_path(path)
+        return self.spark.read.parquet(path).agg(F.max(column)).first()[0] if fs.exists(p) else None
+
     def append(self, name: str, df: DataFrame, keys: list[str] | None = None) -> DataFrame:
         """Append rows to an append-only table (a folder of Parquet parts).
 
