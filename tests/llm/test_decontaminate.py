@@ -59,3 +59,10 @@ def test_exact_edited_and_clean_documents(spark):
 
 def test_normal_form():
     assert normalise("  A,b\n\nC-d É! ") == "a b c d é"
+
+
+def test_short_items_match_whole_words_only(spark):
+    """Made-up items and texts."""
+    items = spark.createDataFrame([(1, "What is 2 + 2?"), (2, "art"), (3, "?!")], "item_id long, text string")
+    docs = documents(spark, ["So: what is 2+2", "what is 2 + 22", "Modern ART.", "party", "", None])
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in leaked_items(docs, items).collect()) == [(0, 1, 0), (2, 2, 0)]

@@ -63,3 +63,9 @@ def test_unmarked_text_beside_an_article_is_compared(spark):
     page = "<div>Home</div><article>Teaser {0}</article><div>Story {0}</div><div>Contact us</div>".format
     rows = [(f"http://a.example.com/{i}", page(i)) for i in range(3)]
     assert by_id(main_texts(pages(spark, rows)), "text", key="page_id") == {i: f"Teaser {i}\n\nStory {i}" for i in range(3)}
+
+
+def test_one_word_of_a_name_does_not_drop_a_part_of_an_article():
+    html = ("<article><p>One <span class='ad-hoc'>two</span> three</p><section id='social-history'><p>Four</p></section><p class='related-work'>Five</p>"
+            "<div class='share-buttons wide'>Share</div><div id=related-posts>More</div><p role=\"banner\">Buy</p></article>")
+    assert shown(html) == ["One two three", "Four", "Five"]

@@ -65,11 +65,11 @@ def best_distance(pattern: str, text: str) -> int:
 class Matcher:
     """All pieces of a set of items in one automaton."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = items
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int = 0):
+        self.items, self.least_chars = items, least_chars
         self.budgets, found = [], {}
         for k, (_, item) in enumerate(items):
-            budget, parts = pieces(item, error_rate)
+            budget, parts = pieces(item, error_rate if len(item) >= least_chars else 0)
             self.budgets.append(budget)
             for offset, part in parts:
                 found.setdefault(part, []).append((k, offset))
@@ -93,6 +93,10 @@ class Matcher:
         found = {}
         for k, places in spans.items():
             item_id, item = self.items[k]
+            if len(item) < self.least_chars:
+                if f" {item} " in f" {text} ":
+                    found[item_id] = 0
+                continue
             if item in text:
                 found[item_id] = 0
                 continue
@@ -108,7 +112,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
 
     ``items`` has ``item_id`` and ``text``.  Letter case, punctuation and white
     space do not count as edits.  Items of under ``least_chars`` normalised
-    characters (null and empty ones too) are too common to prove a leak and
+    characters match only as they are, from word to word.  Null and empty items
     match nothing; null texts contain nothing.  Equal items are all reported,
     and so is every repeated row of ``docs``; repeated rows of ``items`` count
     once.  Empty tables give an empty result.
@@ -130,10 +134,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
 
 def _leaks(texts: DataFrame, items: DataFrame, error_rate: float, least_chars: int) -> DataFrame:
     chosen = sorted({(r[0], normalise(r[1])) for r in items.filter("item_id is not null").collect()})
-    chosen = [(i, t) for i, t in chosen if len(t) >= least_chars]
+    chosen = [(i, t) for i, t in chosen if t]
 
     def run(batches):
-        matcher = Matcher(chosen, error_rate) if chosen else None
+        matcher = Matcher(chosen, error_rate, least_chars) if chosen else None
         for batch in batches:
             rows = [(doc, item, edits) for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
                     if text and matcher for item, edits in matcher.matches(normalise(text)).items()]

@@ -37,6 +37,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "footer menu modal nav navbar navigation newsletter notice notices popup promo related share "
                         "sharing sidebar social sponsor sponsored subscribe".split())
+# Words that may stand beside them where the whole name has to name such a thing, as inside an article.
+SHAPE_WORDS = frozenset("area bar block box button buttons container content form item items link links list post posts section slot "
+                        "widget wrapper".split())
 COMMENT_WORDS = frozenset(("comment", "comments"))
 WHOLE_PAGE = frozenset(("html", "body"))
 
@@ -47,6 +50,12 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _END = {name: re.compile(rf"</{name}\b", re.I) for name in RAW}
 
 
+def names_aside(names: str) -> bool:
+    """Does a whole class, id or role name an aside, as "share-buttons" does and "social-history" doesn't?"""
+    words = [set(re.findall("[a-z]+", name)) for name in re.split(r"[\s\"']+", names)]
+    return any(w & ASIDE_WORDS and w <= ASIDE_WORDS | SHAPE_WORDS for w in words)
+
+
 def text_blocks(html: str | None) -> list[tuple[int, str]]:
     """The page's blocks of text in order, each OPEN (markup does not tell), KEPT or GONE.
 
@@ -77,8 +86,10 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
         if not name:
             continue
         name = name.lower()
-        names = set(re.findall(r"[a-z]+", " ".join(_NAMES.findall(rest)).lower())) if rest and not slash else ()
-        if name in INLINE and not (names and names & ASIDE_WORDS) and not any(n == name for n, *_ in stack[-1:]):
+        given = " ".join(_NAMES.findall(rest)).lower() if rest and not slash else ""
+        names = set(re.findall(r"[a-z]+", given)) & ASIDE_WORDS if given else ()
+        whole = bool(names) and names_aside(given)
+        if name in INLINE and not whole and not any(n == name for n, *_ in stack[-1:]):
             if name == "br":
                 parts.append(" ")
             continue
@@ -99,9 +110,9 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
             stack.pop()
         _, state, aside = stack[-1] if stack else ("", OPEN, 0)
         if state != GONE:
-            named = bool(names and names & ASIDE_WORDS)
+            named, inside = bool(names), any(n == "article" for n, *_ in stack)
             comment = bool(named and names & COMMENT_WORDS)
-            if name in ASIDE or name == "header" and state == OPEN or named and any(n == "article" for n, *_ in stack):
+            if name in ASIDE or name == "header" and state == OPEN or whole and inside:
                 state = GONE
             elif name in ARTICLE:
                 if comment and any(asides[a] for *_, a in stack):
@@ -109,7 +120,7 @@ def text_blocks(html: str | None) -> list[tuple[int, str]]:
                 else:
                     state = KEPT
                     holders.update(a for *_, a in stack)
-            elif named and name not in WHOLE_PAGE:
+            elif named and not inside and name not in WHOLE_PAGE:
                 aside = len(asides)
                 asides.append(comment)
         stack.append((name, state, aside))
