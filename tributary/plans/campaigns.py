@@ -1,7 +1,8 @@
 """Campaign funnel reports from tracked events.
 
 Input: events with ``campanha`` (campaign id), ``dia`` (UTC date),
-``user_id``, ``event_type`` and ``value``.  A session is a user on one day.
+``user_id``, ``event_type`` and ``value``.  A session is a user on one day;
+events without a user belong to no session.
 Spend is the value of click events; revenue the value of purchase events.
 Every measure is a conditional aggregate in one pass over the events.
 """
@@ -20,7 +21,7 @@ def _is(kind: str) -> Column:
 
 
 def _sessions(kind: str | None) -> Column:
-    cond = F.lit(True) if kind is None else _is(kind)
+    cond = F.col("user_id").isNotNull() & (F.lit(True) if kind is None else _is(kind))
     return F.count_distinct(F.when(cond, F.struct("user_id", "dia")))
 
 

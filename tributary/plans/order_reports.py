@@ -170,9 +170,10 @@ def country_big_payers(spark: SparkSession, tables_dir: str, country: str = " na
         .select("c_custkey", "c_name", "n_name")
     orders = t.orders.join(customers.select("c_custkey"), F.col("o_custkey") == F.col("c_custkey"),
                            "left_semi").select("o_orderkey", "o_custkey")
-    per_order = order_revenue(t.lineitem)
-    paid = (per_order.join(orders, per_order.l_orderkey == orders.o_orderkey)
-            .groupBy("o_custkey").agg(F.sum("receita").alias("total_pago")))
+    # Lines meet the nation's orders before they are summed; the others drop out unsummed.
+    lines = t.lineitem.select("l_orderkey", (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("v"))
+    paid = (lines.join(orders, lines.l_orderkey == orders.o_orderkey)
+            .groupBy("o_custkey").agg(F.sum("v").alias("total_pago")))
     return (customers.join(paid, F.col("c_custkey") == F.col("o_custkey"))
             .where(F.col("total_pago") > floor)
             .select("c_custkey", "c_name", "n_name", "total_pago"))
