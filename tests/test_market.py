@@ -10,7 +10,7 @@ CASES = [
     (mk.multi_column_filter, mk.MULTI_COLUMN_FILTER_SQL), (mk.unregistered_sales, mk.UNREGISTERED_SALES_SQL),
     (mk.competitor_price_threat, mk.COMPETITOR_PRICE_THREAT_SQL), (mk.overpriced_best_sellers, mk.OVERPRICED_BEST_SELLERS_SQL),
     (mk.account_conditional_update, mk.ACCOUNT_CONDITIONAL_UPDATE_SQL), (mk.buyer_cohort_retention, mk.BUYER_COHORT_RETENTION_SQL),
-    (mk.product_clean_names, mk.PRODUCT_CLEAN_NAMES_SQL), (mk.market_price_at_sale, mk.MARKET_PRICE_AT_SALE_SQL),
+    (mk.products_bought_together, mk.PRODUCTS_BOUGHT_TOGETHER_SQL), (mk.product_clean_names, mk.PRODUCT_CLEAN_NAMES_SQL), (mk.market_price_at_sale, mk.MARKET_PRICE_AT_SALE_SQL),
 ]
 
 

@@ -282,3 +282,33 @@ SELECT id_produto, {_SAFE_SQL.format('nome_produto')} AS nome_limpo, {_SAFE_SQL.
        {_SAFE_SQL.format('marca')} AS marca_limpa
 FROM shop_products
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products that share a basket, how often, and how much more often than by chance.
+
+    A basket is the set of products under one order id; repeated lines change
+    nothing.  Pairs are counted where they arise, before the shuffle.
+    """
+    lines = Tables(spark, tables_dir).raw_order_items.select("order_id", "product_id").distinct()
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("p"))
+    later = lambda i: F.slice("p", i + 2, F.size("p"))
+    pairs = (baskets.select("p", F.posexplode("p").alias("i", "produto_a"))
+             .select("produto_a", F.explode(later(F.col("i"))).alias("produto_b")).groupBy("produto_a", "produto_b").agg(F.count("*").alias("cestas")))
+    single = lines.groupBy("product_id").agg(F.count("*").alias("n"))
+    side = lambda letter: single.select(F.col("product_id").alias(f"produto_{letter}"), F.col("n").alias(f"cestas_{letter}"))
+    total = baskets.agg(F.count("*").alias("n"))
+    both, a, b = (F.col(c).cast("double") for c in ("cestas", "cestas_a", "cestas_b"))
+    return (pairs.join(side("a"), "produto_a").join(side("b"), "produto_b").crossJoin(F.broadcast(total))
+            .select("produto_a", "produto_b", "cestas", "cestas_a", "cestas_b", (both / a).alias("confianca_ab"), (both / b).alias("confianca_ba"),
+                    (both * F.col("n") / (a * b)).alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM raw_order_items), c AS (SELECT product_id, count(*) AS n FROM i GROUP BY 1),
+p AS (SELECT a.product_id AS produto_a, b.product_id AS produto_b, count(*) AS cestas
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT produto_a, produto_b, cestas, a.n AS cestas_a, b.n AS cestas_b, cestas / a.n AS confianca_ab, cestas / b.n AS confianca_ba,
+       CAST(cestas AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM i) / (a.n * b.n) AS lift
+FROM p JOIN c a ON a.product_id = produto_a JOIN c b ON b.product_id = produto_b
+"""
