@@ -2,7 +2,8 @@
 
 Each stage reads what the stage before it wrote.  Stages only remove documents or
 rewrite texts, so the columns stay those of ``documents`` up to the last stage,
-which returns piece ids.
+which returns piece ids.  Every row is judged by its own text: rows without an id are
+treated like all others, and different texts may share an id.
 """
 
 from __future__ import annotations
@@ -17,26 +18,22 @@ from tributary.tables import Tables
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality.quality_scores(docs, Tables(spark, tables_dir).labels)
-    return docs.join(scores.filter("predicted = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return quality.good_texts(docs, Tables(spark, tables_dir).labels)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates; of repeated rows one stays."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    return simhash.one_of_each_group(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.leaked_items(docs, Tables(spark, tables_dir).benchmark)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.without_leaks(docs, Tables(spark, tables_dir).benchmark)
 
 
-def hide_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str, key: str = "change this key") -> DataFrame:
-    """Replace personal data by pseudonyms; ``n_chars`` follows the new text."""
-    hidden = pseudonyms.pseudonymise(docs, key)
+def hide_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data by pseudonyms under the session's key; ``n_chars`` follows the new text."""
+    hidden = pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

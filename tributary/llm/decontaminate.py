@@ -10,8 +10,10 @@ Myers' bit-parallel edit distance.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,21 +122,50 @@ def leaked_items(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
     Workers get the items in slices of about ``slice_chars`` characters, so a
     larger benchmark means more passes over ``docs``, not larger tasks.
     """
-    columns = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    chars = columns.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = int(chars // slice_chars) + 1
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = [_leaks(texts, columns.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k),
-                    error_rate, least_chars) for k in range(slices)]
+    found = [_leaks(texts, part, error_rate, least_chars) for part in _slices(items, slice_chars)]
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
     return result
 
 
-def _leaks(texts: DataFrame, items: DataFrame, error_rate: float, least_chars: int) -> DataFrame:
+def _slices(items: DataFrame, slice_chars: int) -> list[DataFrame]:
+    """The distinct items in parts of about ``slice_chars`` characters."""
+    columns = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    chars = columns.agg(F.sum(F.length("text"))).first()[0] or 0
+    slices = int(chars // slice_chars) + 1
+    return [columns.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k) for k in range(slices)]
+
+
+def _chosen(items: DataFrame) -> list[tuple[int, str]]:
     chosen = sorted({(r[0], normalise(r[1])) for r in items.filter("item_id is not null").collect()})
-    chosen = [(i, t) for i, t in chosen if t]
+    return [(i, t) for i, t in chosen if t]
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE,
+                  least_chars: int = LEAST_CHARS, slice_chars: int = SLICE_CHARS) -> DataFrame:
+    """The rows of ``docs`` that contain none of ``items``, with all their columns.
+
+    An item counts as contained where :func:`leaked_items` reports it.  Every row
+    is judged by its own text, so null and repeated ids make no difference.
+    """
+    def filter_of(chosen):
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            matcher = Matcher(chosen, error_rate, least_chars)
+            for texts in batches:
+                yield pd.Series([not (t and matcher.matches(normalise(t))) for t in texts], dtype=bool)
+
+        return F.pandas_udf(run, "boolean")
+
+    for part in _slices(items, slice_chars):
+        if chosen := _chosen(part):
+            docs = docs.filter(filter_of(chosen)(F.col("text").cast("string")))
+    return docs
+
+
+def _leaks(texts: DataFrame, items: DataFrame, error_rate: float, least_chars: int) -> DataFrame:
+    chosen = _chosen(items)
 
     def run(batches):
         matcher = Matcher(chosen, error_rate, least_chars) if chosen else None

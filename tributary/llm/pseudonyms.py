@@ -1,29 +1,54 @@
 """Replace personal data in texts by keyed pseudonyms of the same format.
 
-Card, phone, social security and IP numbers and dates are checked first and then
-permuted inside their own format by a small Feistel cipher, so equal values get
-equal pseudonyms in every document and different values stay different.  E-mail
-addresses, which have no fixed-size format, become addresses with a keyed digest
-as the name.  Everything is built from Spark's own column functions.
+Card, bank account, phone, social security and IP numbers and dates are checked
+first and then permuted inside their own format by a small Feistel cipher, so equal
+values get equal pseudonyms in every document and different values stay different.
+E-mail addresses, which have no fixed-size format, become addresses with a keyed
+digest as the name; access keys keep their prefix and length around a digest.
+Everything is built from Spark's own column functions.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import Tables
 
-# What is looked for, first match wins: e-mail address, date, IPv4 address,
-# phone number, social security number, card number.
-EMAIL = r"\w[\w.+%-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+KEY_SETTING = "spark.tributary.pseudonymKey"
+
+# Countries by the length of their international bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}
+
+
+def _iban_of(length: int, countries: str) -> str:
+    """IBANs of one length, written in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    return (rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}"
+            + (rf" ?[A-Z0-9]{{{rest}}}" if rest else "") + r"(?!\w)")
+
+
+# What is looked for, first match wins: e-mail address, access key, IBAN, date, IPv4
+# address, phone number, social security number, card number.  An address starts only
+# where its run of characters starts, so long runs without an @ are read once.
+EMAIL = r"(?<![\w.+%-])[.+%-]*+\w[\w.+%-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+ACCESS_KEY = r"AKIA[A-Z0-9]{16}(?!\w)|gh[oprsu]_[A-Za-z0-9]{36}(?!\w)|sk-[A-Za-z0-9]{20,60}(?!\w)"
+IBAN = "|".join(_iban_of(*x) for x in IBAN_COUNTRIES.items())
 DATE = r"\d{4}-\d\d-\d\d(?![\d-])|\d\d/\d\d/\d{4}(?!\d)"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{2,3}(?:[ .-]?\d{2,4}){2,3}[ .-]?\d{2,4}(?!\d)"
-         r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|\d{3}-\d{3}-\d{4}(?!\d)")
+         r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|\d{3}-\d{3}-\d{4}(?!\d)"
+         r"|[2-9]\d\d\.[2-9]\d\d\.\d{4}(?![\d.]*\d)|[2-9]\d\d [2-9]\d\d \d{4}(?! ?\d)")
 SSN = r"\d{3}-\d\d-\d{4}(?!\d)"
-CARD = r"\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{13,19}(?!\d)"
-PRIVATE = rf"(?<!\w)(?:{'|'.join((EMAIL, DATE, IP, PHONE, SSN, CARD))})"
+CARD = r"\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)|\d{13,19}(?!\d)"
+PRIVATE = rf"(?<!\w)(?:{'|'.join((EMAIL, ACCESS_KEY, IBAN, DATE, IP, PHONE, SSN, CARD))})"
 
 ROUNDS = 8
 # Dates from 1900 to 2099: 17 * 4297 = 73,049 days.
@@ -94,6 +119,32 @@ def _card(key: str, found: Column, digits: Column) -> Column:
     return F.when(_luhn(digits) % 10 == 0, _let(permute_digits(key, "card", front), renewed)).otherwise(found)
 
 
+def _iban(key: str, found: Column, digits: Column) -> Column:
+    """Country and letters stay, the account's digits are permuted and the check digits computed anew."""
+    def remainder(text: Column) -> Column:
+        return F.aggregate(F.split(text, ""), F.lit(0), lambda r, c: F.when(
+            c.rlike("[A-Z]"), F.pmod(r * 100 + F.ascii(c) - 55, F.lit(97))).when(
+            c == "", r).otherwise(F.pmod(r * 10 + c.cast("int"), F.lit(97))))
+
+    plain = F.regexp_replace(found, " ", "")
+    account, country = plain.substr(F.lit(5), F.length(plain)), plain.substr(1, 2)
+
+    def renewed(own: Column) -> Column:
+        check = 98 - remainder(F.concat(_refill(account, own), country, F.lit("00")))
+        return _refill(found, F.concat(F.lpad(check.cast("string"), 2, "0"), own))
+
+    valid = remainder(F.concat(account, plain.substr(1, 4))) == 1
+    own = digits.substr(F.lit(3), F.length(digits))
+    return F.when(valid & (F.length(digits) > 3), _let(permute_digits(key, "iban", own), renewed)).otherwise(found)
+
+
+def _access_key(key: str, found: Column) -> Column:
+    prefix = F.regexp_extract(found, "^(?:AKIA|gh._|sk-)", 0)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("access key"), found, F.lit(key)), 256)
+    rest = digest.substr(F.lit(1), F.length(found) - F.length(prefix))
+    return F.concat(prefix, F.when(prefix == "AKIA", F.upper(rest)).otherwise(rest))
+
+
 def _ip(key: str, found: Column) -> Column:
     octets = F.transform(F.split(found, r"\."), lambda x: x.cast("long"))
 
@@ -107,15 +158,25 @@ def _ip(key: str, found: Column) -> Column:
 
 
 def _date(key: str, found: Column) -> Column:
-    def renewed(layout: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), F.lit(FIRST_DATE).cast("date"))
-        a, b = DATE_HALVES
-        pair = lambda d: permute(key, "date", F.floor(d / b), F.pmod(d, F.lit(b)), F.lit(a).cast("long"), F.lit(b).cast("long"))
-        moved = lambda d: _let(pair(d), lambda p: F.date_format(
-            F.date_add(F.lit(FIRST_DATE).cast("date"), (p[0] * b + p[1]).cast("int")), layout))
-        return _let(day, lambda d: F.when(d.between(0, a * b - 1), moved(d)).otherwise(found))
+    """Slashed dates are read as day/month, and as month/day where only that is a date.
+
+    The latter are permuted again until the day is above 12, so that their
+    pseudonyms too can be read in one way only and stay apart from the others.
+    """
+    a, b = DATE_HALVES
+    date = lambda d: F.date_add(F.lit(FIRST_DATE).cast("date"), d.cast("int"))
+    days = lambda layout: F.datediff(F.try_to_timestamp(found, F.lit(layout)).cast("date"), F.lit(FIRST_DATE).cast("date"))
+    moved = lambda d: _let(permute(key, "date", F.floor(d / b), F.pmod(d, F.lit(b)), F.lit(a).cast("long"), F.lit(b).cast("long")),
+                           lambda p: p[0] * b + p[1])
+    moved_late = lambda d: F.aggregate(F.sequence(F.lit(1), F.lit(99)), d.cast("long"), lambda now, i: F.when(
+        (i > 1) & (F.dayofmonth(date(now)) > 12), now).otherwise(moved(now)))
 
-    return F.when(found.contains("-"), renewed("yyyy-MM-dd")).otherwise(renewed("dd/MM/yyyy"))
+    def renewed(layout: str, move, otherwise: Column) -> Column:
+        return _let(days(layout), lambda d: F.when(d.between(0, a * b - 1), F.date_format(date(move(d)), layout))
+                    .when(d.isNull(), otherwise).otherwise(found))
+
+    return F.when(found.contains("-"), renewed("yyyy-MM-dd", moved, found)).otherwise(
+        renewed("dd/MM/yyyy", moved, renewed("MM/dd/yyyy", moved_late, found)))
 
 
 def _ssn(key: str, found: Column, digits: Column) -> Column:
@@ -134,10 +195,12 @@ def pseudonym(key: str, found: Column) -> Column:
     """The pseudonym of one match of PRIVATE; a value that fails its check stays as it is."""
     digits = F.regexp_replace(found, r"\D", "")
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    email = F.concat(F.lit("u"), F.lpad(F.lower(F.hex(_digest(key, F.lit("mail"), F.lower(found)))), 15, "0"),
+    lead, address = F.regexp_extract(found, r"^\W*", 0), F.regexp_replace(found, r"^\W+", "")
+    email = F.concat(lead, F.lit("u"), F.lpad(F.lower(F.hex(_digest(key, F.lit("mail"), F.lower(address)))), 15, "0"),
                      F.lit("@example.invalid"))
     return _let(digits, lambda d: (
-        F.when(found.contains("@"), email).when(whole(DATE), _date(key, found)).when(whole(IP), _ip(key, found))
+        F.when(found.contains("@"), email).when(whole(ACCESS_KEY), _access_key(key, found))
+        .when(found.rlike("^[A-Z]"), _iban(key, found, d)).when(whole(DATE), _date(key, found)).when(whole(IP), _ip(key, found))
         .when(whole(PHONE), _phone(key, found, d)).when(whole(SSN), _ssn(key, found, d)).otherwise(_card(key, found, d))))
 
 
@@ -154,6 +217,17 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     return docs.withColumn(column, F.when(F.col(f"`{column}`").rlike(PRIVATE), renewed).otherwise(F.col(f"`{column}`")))
 
 
-def document_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "change this key") -> DataFrame:
-    """All documents with personal data replaced; pass a secret ``key`` of your own."""
-    return pseudonymise(Tables(spark, tables_dir).documents, key)
+def session_key(spark: SparkSession) -> str:
+    """The secret key in the setting ``spark.tributary.pseudonymKey``.
+
+    Where it is unset, the session gets a random key, so that nobody can undo its
+    pseudonyms; data written by different sessions is then not linked.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced under the session's key."""
+    return pseudonymise(Tables(spark, tables_dir).documents, session_key(spark))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,29 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
     return Discriminant(np.array(means), np.array(factors), np.array(offsets))
 
 
+def taught_rows(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the labels that may teach: 0 or 1, and not held out."""
+    return (labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label"))
+            .filter("label in (0, 1)").filter(id_bucket("doc_id", TEST_BUCKETS) != TEST_BUCKET))
+
+
+def good_texts(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """The rows of ``docs`` whose text scores as good, with all their columns.
+
+    Every row is judged by its own text, whether its id is null, repeated or
+    unknown to ``labels``; the scores are those of :func:`quality_scores`.
+    """
+    taught = docs.select(F.col("doc_id").cast("long"), "text").join(taught_rows(labels), "doc_id")
+    # Of the text only its statistics go on, and the label travels in the place of the id.
+    found = document_statistics(taught.select(F.col("label").alias("doc_id"), "text"))
+    model = fit(found.select(F.col("doc_id").alias("label"), "x"), shrinkage)
+
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(-1, len(FEATURES))) >= GOOD_SCORE)
+
+    return docs.filter(F.pandas_udf(run, "boolean")(F.col("text").cast("string")))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
 
@@ -129,9 +153,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
     gives an empty result.  No other column is read.
     """
     found = stored(document_statistics(docs), "document-statistics")
-    taught = (labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("label"))
-              .filter("label in (0, 1)").filter(id_bucket("doc_id", TEST_BUCKETS) != TEST_BUCKET))
-    model = fit(found.join(taught, "doc_id").select("label", "x"), shrinkage)
+    model = fit(found.join(taught_rows(labels), "doc_id").select("label", "x"), shrinkage)
 
     def run(batches):
         for batch in batches:

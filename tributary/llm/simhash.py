@@ -16,6 +16,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -163,6 +164,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for every group of near-duplicates: that with the smallest id, with all its columns.
+
+    Rows without an id take part; one stays only where no row of its group has
+    an id.  Where different texts share an id, each is judged by its own
+    fingerprint.
+    """
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
+
+    # Here every fingerprint is its own node: ids may be missing or shared.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("fp").alias("_fp")))
+    distinct = stored(fingerprints(docs, shingle_words).groupBy("fp").agg(first.alias("first")), "distinct-fingerprints")
+    groups = connected_components(close_links(distinct.select("fp", F.col("fp").alias("node")), max_bits))
+    heads = (distinct.join(groups, distinct["fp"] == groups["node"], "left")
+             .groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first")).select("first.*"))
+    keys = ["_no_id", "_id", "_fp"]
+    return (docs.withColumn("_no_id", F.col("doc_id").isNull()).withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+            .withColumn("_fp", F.pandas_udf(run, "long")(F.col("text").cast("string")))
+            .join(heads, keys, "left_semi").dropDuplicates(keys).select(docs.columns))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(Tables(spark, tables_dir).documents)
