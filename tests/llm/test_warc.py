@@ -3,7 +3,7 @@ import gzip
 import hashlib
 
 from tributary.llm.common import work_path
-from tributary.llm.warc import BLOCK_LINES, find_captures, read_records, url_key, write_archive
+from tributary.llm.warc import BLOCK_LINES, _connect, find_captures, full_path, read_records, url_key, write_archive
 
 URLS = ["http://a.example.com/1", "http://a.example.com/2?q=1", "https://B.example.com", None, "http://a.example.com/1", "http://[bad", "http://x.org/a b\nc"]
 HTML = ["<p>one", "same", "same", None, "", "é" * 100_000, "x\r\n\r\ny"]
@@ -14,6 +14,12 @@ def records(spark, n=len(URLS)):
     return spark.createDataFrame(rows, "record_id long, url string, payload binary, digest string")
 
 
+def test_folders_get_the_scheme_of_their_file_system(spark):
+    assert full_path(spark, "/data/x").startswith("file:/")
+    files, path = _connect(full_path(spark, "/data/x"))
+    assert (files.type_name, path) == ("local", "/data/x")
+
+
 def test_round_trip(spark):
     folder = work_path(spark, "test-archive")
     archive = write_archive(records(spark), folder)

@@ -48,8 +48,15 @@ def url_key(url: str | None) -> str:
     return quote(",".join(reversed(host.split("."))) + ")" + (rest or "/"), safe="!$&'()*+,/:;=?@[]~%")
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme; without one it lies on the cluster's default file system, as for Spark itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _connect(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder)
+    """File system and path for a worker; Hadoop writes ``s3a://`` and ``file:/x`` for ``s3://`` and ``file:///x``."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", re.sub("^s3[an]:", "s3:", folder)))
 
 
 def _urn(record_id) -> str:
@@ -105,6 +112,7 @@ def write_archive(records: DataFrame, folder: str, least_bytes: int = 0, date: s
     as empty.  Rows that repeat that largest id are all written in full.
     """
     spark = records.sparkSession
+    folder = full_path(spark, folder)
     digest = F.sha1(F.coalesce("payload", F.lit(b"")))
     rows = records.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"), digest.alias("digest"))
     holders = (records.select("record_id", digest.alias("digest"), F.octet_length(F.coalesce("payload", F.lit(b""))).alias("n"))
