@@ -161,6 +161,16 @@ def test_sales_fact_second_run_changes_nothing(spark, sf001, tmp_path):
     assert first == second and len(first) > 0
 
 
+def test_second_night_leaves_every_dimension_and_fact_file(spark, sf001, tmp_path):
+    tables = ("orders_clean", "order_items_clean", "products_clean", "dim_customer_scd", "dim_cliente", "dim_produto", "dim_tempo",
+              "fact_vendas")
+    content = lambda: {f: f.stat().st_mtime_ns for t in tables for f in (tmp_path / t).rglob("*.parquet")}
+    first = _rows(w.nightly_warehouse_run(spark, sf001, warehouse_dir=str(tmp_path)))
+    before = content()
+    assert _rows(w.nightly_warehouse_run(spark, sf001, warehouse_dir=str(tmp_path))) == first
+    assert before and content() == before
+
+
 def test_partition_upsert_when_a_partition_empties(spark, tmp_path):
     from tributary.sources.store import upsert_partitions
 

@@ -160,7 +160,7 @@ def products_silver_load(spark: SparkSession, tables_dir: str, warehouse_dir: st
     """Clean landed products and upsert them into the silver products table."""
     store = _store(spark, warehouse_dir)
     staged = stage_products(Tables(spark, tables_dir).raw_products)
-    return store.commit("products_clean", hash_upsert(store.read("products_clean"), staged, ["product_id"]))
+    return store.commit_changes("products_clean", hash_upsert(store.read("products_clean"), staged, ["product_id"]), "product_id")
 
 
 PRODUCTS_SILVER_LOAD_SQL = f"""
@@ -209,7 +209,7 @@ def customer_scd2_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     """Apply one batch of landed customer changes to the type-2 customer history."""
     store = _store(spark, warehouse_dir)
     raw = Tables(spark, tables_dir).raw_customers
-    return store.commit("dim_customer_scd", customer_history_after(raw, store.read("dim_customer_scd"), as_of))
+    return store.commit_changes("dim_customer_scd", customer_history_after(raw, store.read("dim_customer_scd"), as_of), "customer_id")
 
 
 _CUSTOMER_STAGE_SQL = f"""
@@ -251,12 +251,12 @@ def customer_current_snapshot(spark: SparkSession, tables_dir: str, as_of: str =
     store = _store(spark, warehouse_dir)
     history = store.read("dim_customer_scd")
     if history is None:
-        history = store.commit("dim_customer_scd",
-                               customer_history_after(Tables(spark, tables_dir).raw_customers, None, as_of))
-    store.commit("dim_cliente_scd", with_unknown_member(history, "customer_sk", "customer_id", {
+        history = store.commit_changes("dim_customer_scd",
+                                       customer_history_after(Tables(spark, tables_dir).raw_customers, None, as_of), "customer_id")
+    store.commit_changes("dim_cliente_scd", with_unknown_member(history, "customer_sk", "customer_id", {
         "effective_start": F.lit(UNKNOWN_START).cast("timestamp"),
-        "effective_end": F.lit(OPEN_END).cast("timestamp"), "is_current": F.lit(True)}))
-    return store.commit("dim_cliente", current_snapshot(history))
+        "effective_end": F.lit(OPEN_END).cast("timestamp"), "is_current": F.lit(True)}), "customer_id")
+    return store.commit_changes("dim_cliente", current_snapshot(history), "customer_id")
 
 
 CUSTOMER_CURRENT_SNAPSHOT_SQL = CUSTOMER_SCD2_LOAD_SQL + """
@@ -292,8 +292,8 @@ def product_dimension_load(spark: SparkSession, tables_dir: str, warehouse_dir:
     store = _store(spark, warehouse_dir)
     silver = store.read("products_clean")
     if silver is None:
-        silver = store.commit("products_clean", stage_products(Tables(spark, tables_dir).raw_products))
-    return store.commit("dim_produto", product_dimension_next(silver, store.read("dim_produto")))
+        silver = store.commit_changes("products_clean", stage_products(Tables(spark, tables_dir).raw_products), "product_id")
+    return store.commit_changes("dim_produto", product_dimension_next(silver, store.read("dim_produto")), "product_id")
 
 
 PRODUCT_DIMENSION_LOAD_SQL = f"""
@@ -333,7 +333,7 @@ def date_dimension_build(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     orders = store.read("orders_clean")
     if orders is None:
         orders = _merge_orders(store, Tables(spark, tables_dir).raw_orders, as_of)
-    return store.commit("dim_tempo", date_dimension(orders, "order_date"))
+    return store.commit_changes("dim_tempo", date_dimension(orders, "order_date"), "date_key")
 
 
 DATE_DIMENSION_BUILD_SQL = f"""
@@ -420,16 +420,16 @@ def build_dimensions(spark: SparkSession, tables_dir: str, as_of: str, store: Ta
     out = _concurrently({
         "orders": lambda: _merge_orders(store, t.raw_orders, as_of),
         "items": lambda: _merge_items(store, t.raw_order_items, as_of),
-        "products_clean": lambda: store.commit("products_clean", hash_upsert(
-            store.read("products_clean"), stage_products(t.raw_products), ["product_id"])),
-        "history": lambda: store.commit("dim_customer_scd", customer_history_after(
-            t.raw_customers, store.read("dim_customer_scd"), as_of)),
+        "products_clean": lambda: store.commit_changes("products_clean", hash_upsert(
+            store.read("products_clean"), stage_products(t.raw_products), ["product_id"]), "product_id"),
+        "history": lambda: store.commit_changes("dim_customer_scd", customer_history_after(
+            t.raw_customers, store.read("dim_customer_scd"), as_of), "customer_id"),
     })
     out.update(_concurrently({
-        "snapshot": lambda: store.commit("dim_cliente", current_snapshot(out["history"])),
-        "products": lambda: store.commit("dim_produto", product_dimension_next(
-            out["products_clean"], store.read("dim_produto"))),
-        "dates": lambda: store.commit("dim_tempo", date_dimension(out["orders"], "order_date")),
+        "snapshot": lambda: store.commit_changes("dim_cliente", current_snapshot(out["history"]), "customer_id"),
+        "products": lambda: store.commit_changes("dim_produto", product_dimension_next(
+            out["products_clean"], store.read("dim_produto")), "product_id"),
+        "dates": lambda: store.commit_changes("dim_tempo", date_dimension(out["orders"], "order_date"), "date_key"),
     }))
     return out
 
@@ -438,7 +438,7 @@ def sales_fact_load(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
                     warehouse_dir: str | None = None) -> DataFrame:
     """Item-grain sales fact of the last 60 days, upserted into the fact partitioned by order date.
 
-    Only the date partitions the batch touches are rewritten.
+    Only the date partitions of new or changed rows are rewritten.
     """
     store = _store(spark, warehouse_dir)
     d = build_dimensions(spark, tables_dir, as_of, store)
@@ -620,8 +620,8 @@ def customer_scd2_violations(spark: SparkSession, tables_dir: str, as_of: str =
     store = _store(spark, warehouse_dir)
     history = store.read("dim_customer_scd")
     if history is None:
-        history = store.commit("dim_customer_scd",
-                               customer_history_after(Tables(spark, tables_dir).raw_customers, None, as_of))
+        history = store.commit_changes("dim_customer_scd",
+                                       customer_history_after(Tables(spark, tables_dir).raw_customers, None, as_of), "customer_id")
     return scd2_violations(history)
 
 
