@@ -40,7 +40,7 @@ def _iban_of(length: int, countries: str) -> str:
 # where its run of characters starts, so long runs without an @ are read once.
 EMAIL = r"(?<![\w.+%-])[.+%-]*+\w[\w.+%-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ACCESS_KEY = r"AKIA[A-Z0-9]{16}(?!\w)|gh[oprsu]_[A-Za-z0-9]{36}(?!\w)|sk-[A-Za-z0-9]{20,60}(?!\w)"
-IBAN = "|".join(_iban_of(*x) for x in IBAN_COUNTRIES.items())
+IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_iban_of(*x) for x in IBAN_COUNTRIES.items())})"
 DATE = r"\d{4}-\d\d-\d\d(?![\d-])|\d\d/\d\d/\d{4}(?!\d)"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{2,3}(?:[ .-]?\d{2,4}){2,3}[ .-]?\d{2,4}(?!\d)"
@@ -48,7 +48,8 @@ PHONE = (r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{2,3}(?:
          r"|[2-9]\d\d\.[2-9]\d\d\.\d{4}(?![\d.]*\d)|[2-9]\d\d [2-9]\d\d \d{4}(?! ?\d)")
 SSN = r"\d{3}-\d\d-\d{4}(?!\d)"
 CARD = r"\d{4}(?:[ -]\d{4}){3}(?!\d)|\d{4}[ -]\d{6}[ -]\d{5}(?!\d)|\d{13,19}(?!\d)"
-PRIVATE = rf"(?<!\w)(?:{'|'.join((EMAIL, ACCESS_KEY, IBAN, DATE, IP, PHONE, SSN, CARD))})"
+# The look-ahead spares ordinary words the patterns of numbers.
+PRIVATE = rf"(?<!\w)(?:{EMAIL}|{ACCESS_KEY}|{IBAN}|(?=[\d+(])(?:{'|'.join((DATE, IP, PHONE, SSN, CARD))}))"
 
 ROUNDS = 8
 # Dates from 1900 to 2099: 17 * 4297 = 73,049 days.
