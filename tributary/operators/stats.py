@@ -33,7 +33,7 @@ def hour_histogram(df: DataFrame, ts: str, hour_col: str = "hour", count_col: st
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
-                    buckets: int | None = None) -> dict[float, float | None]:
+                    pieces: int | None = None) -> dict[float, float | None]:
     """Linear-interpolated quantiles of the non-null values of ``col``, exactly.
 
     Values are counted per distinct value (combined map-side), the distinct
@@ -43,7 +43,7 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("_v")) \
         .agg(F.count("*").alias("_c"))
-    cum = global_positions(counts, [("_v", False)], row_number_col="_cum", weight="_c", buckets=buckets)
+    cum = global_positions(counts, [("_v", False)], row_number_col="_cum", weight="_c", buckets=pieces)
     n = counts.agg(F.sum("_c")).collect()[0][0] or 0
     if n == 0:
         return {q: None for q in qs}
