@@ -84,3 +84,30 @@ def test_blocked_knn_equals_single_block(spark, sf001):
     small = sorted(tuple(r) for r in nearest(v, v, 5, block_rows=37).collect())
     whole = sorted(tuple(r) for r in nearest(v, v, 5, block_rows=100000).collect())
     assert [r[:3] for r in small] == [r[:3] for r in whole]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def made_up_vectors(spark):
+    """Made-up vectors; every twentieth is a copy of the first."""
+    rows = [(i, [1.0, 0.5, 0.25] if i % 20 == 0 else [float(i % 7) - 3, float(i % 11) - 5, float(i % 13) + 1]) for i in range(400)]
+    return spark.createDataFrame(rows, "id long, vec array<float>")
+
+
+def test_neighbours_over_shares_of_the_queries_without_shuffling_vectors(made_up_vectors, monkeypatch):
+    import numpy as np
+
+    from tributary.operators import vectors
+
+    monkeypatch.setattr(vectors, "QUERY_BYTES", 1000)
+    got = vectors.nearest(made_up_vectors, made_up_vectors, 3, block_rows=30)
+    assert _plan(got).count("Exchange") == 1  # that of the hits
+    m = np.array([r.vec for r in made_up_vectors.orderBy("id").collect()])
+    norms = np.linalg.norm(m, axis=1)
+    scores = (m[:, None] * m).sum(axis=2) / (norms[:, None] * norms)
+    np.fill_diagonal(scores, -2)
+    want = [(q, rank + 1, int(i)) for q in range(400) for rank, i in enumerate(np.lexsort((np.arange(400), -scores[q]))[:3])]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in got.collect()) == want
