@@ -111,3 +111,16 @@ def test_neighbours_over_shares_of_the_queries_without_shuffling_vectors(made_up
     np.fill_diagonal(scores, -2)
     want = [(q, rank + 1, int(i)) for q in range(400) for rank, i in enumerate(np.lexsort((np.arange(400), -scores[q]))[:3])]
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got.collect()) == want
+
+
+def test_every_document_is_cut_once_for_its_statistics(spark, sf001):
+    assert _plan(d.chunk_stats(spark, sf001)).count("MapInArrow") == 1
+
+
+def test_chunks_leave_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(tx, "BATCH_CHARS", 500)
+    # Made-up texts for the test.
+    docs = spark.createDataFrame([(i, "word " * 400) for i in range(20)] + [(20, None), (21, "")], "doc_id long, text string").coalesce(1)
+    spans = tx.recursive_spans("word " * 400)
+    got = sorted((r.doc_id, r.chunk_index, r.start, r.n_chars) for r in tx.recursive_chunks(docs).collect())
+    assert got == [(i, n, s, e - s) for i in range(20) for n, (s, e) in enumerate(spans)]

@@ -2,17 +2,16 @@
 
 All of them run inside the JVM except :func:`recursive_chunks`, whose
 fall-back splitting is a small Python helper applied per document through
-``mapInPandas``.
+``mapInArrow``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # White space that separates words: space, tab, newline, carriage return, form feed.
 WORD_BREAK = "[ \\t\\n\\r\\f]+"
@@ -122,22 +121,32 @@ def recursive_spans(text: str, size: int = 1000, overlap: int = 200,
     return spans
 
 
-RECURSIVE_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("chunk_index", T.IntegerType()),
-                                 T.StructField("start", T.IntegerType()), T.StructField("chunk", T.StringType()),
-                                 T.StructField("n_chars", T.IntegerType())])
+RECURSIVE_SCHEMA = "doc_id long, chunk_index int, start int, chunk string, n_chars int"
+# Chunks leave a task in batches of about so many characters.
+BATCH_CHARS = 4_000_000
 
 
 def recursive_chunks(df: DataFrame, size: int = 1000, overlap: int = 200, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """Recursive overlapping chunks with start offsets, one document at a time per task."""
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for doc, body in zip(pdf[key], pdf[text]):
-                if body is None:
-                    continue
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int32()]
+    names = ["doc_id", "chunk_index", "start", "chunk", "n_chars"]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = [], 0
+            for doc, body in zip(*batch.columns):
+                doc, body = doc.as_py(), body.as_py()
                 for idx, (s, e) in enumerate(recursive_spans(body, size, overlap)):
                     rows.append((doc, idx, s, body[s:e], e - s))
-            yield pd.DataFrame(rows, columns=["doc_id", "chunk_index", "start", "chunk", "n_chars"])
-
-    return df.select(F.col(key).cast("long").alias(key), text).mapInPandas(split, RECURSIVE_SCHEMA)
+                    held += e - s
+                    if held >= BATCH_CHARS:
+                        yield batch_of(rows)
+                        rows, held = [], 0
+            if rows:
+                yield batch_of(rows)
+
+    return df.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias(key), text).mapInArrow(split, RECURSIVE_SCHEMA)
