@@ -48,9 +48,13 @@ def assemble_cells(cells: DataFrame, headers: DataFrame | None, as_of: str,
     casts them (decimal commas allowed), document header fields are joined on
     ``doc_id`` and ``loaded_at`` is ``as_of``.
     """
-    names = cells.where(F.col("row") == 1).select("doc_id", "page", "col", column_name(F.col("value")).alias("name"))
-    body = cells.where((F.col("row") > 1) & (F.col("col") != 1))
-    long = body.join(names, ["doc_id", "page", "col"]).select("doc_id", "page", "row", "name", "value")
+    # A column of a page holds its name and its few values, so names reach values without a join.
+    name = F.struct(column_name(F.col("value")).alias("name"))
+    columns = cells.dropna(subset=["doc_id", "page", "col"]).groupBy("doc_id", "page", "col").agg(
+        F.collect_list(F.when(F.col("row") == 1, name)).alias("_names"),
+        F.collect_list(F.when((F.col("row") > 1) & (F.col("col") != 1), F.struct("row", "value"))).alias("_values"))
+    named = columns.select("doc_id", "page", F.inline("_names"), "_values")
+    long = named.select("doc_id", "page", "name", F.inline("_values"))
     wide = long.groupBy("doc_id", "page", "row").pivot("name").agg(F.first("value"))
     for name, dtype in (types or {}).items():
         if name in wide.columns:
