@@ -124,3 +124,7 @@ def test_chunks_leave_in_small_batches(spark, monkeypatch):
     spans = tx.recursive_spans("word " * 400)
     got = sorted((r.doc_id, r.chunk_index, r.start, r.n_chars) for r in tx.recursive_chunks(docs).collect())
     assert got == [(i, n, s, e - s) for i in range(20) for n, (s, e) in enumerate(spans)]
+
+
+def test_threshold_search_shuffles_hits_only(spark, sf001):
+    assert _plan(d.vector_threshold(spark, sf001)).count("Exchange") == 1
