@@ -1,7 +1,9 @@
+import re
 import zlib
 
 import numpy as np
 
+from tributary.llm import quality
 from tributary.llm.quality import FEATURES, document_quality, quality_scores, statistics
 
 from .tables import by_id, documents
@@ -26,3 +28,26 @@ def test_odd_texts_and_labels(spark):
     unlabelled = by_id(quality_scores(docs, labels.limit(0)), "score")
     assert all(abs(s - 0.5) < 1e-6 for s in unlabelled.values())
     assert len(statistics(None)) == len(FEATURES)
+
+
+def test_good_texts_learn_without_shuffling_texts(spark, monkeypatch):
+    plans, fit = [], quality.fit
+
+    def watched(labelled, *rest):
+        plans.append(labelled._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+        return fit(labelled, *rest)
+
+    monkeypatch.setattr(quality, "fit", watched)
+    docs = documents(spark, ["good plain words here.", "!!! ### $$$", None] * 20)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many labels
+    try:
+        kept = {r.doc_id for r in quality.good_texts(docs, labels).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans[0])
+    assert moved and not any("text#" in columns for columns in moved)
+    scores = by_id(quality_scores(docs, labels), "predicted")
+    assert kept == {i for i, good in scores.items() if good}

@@ -132,10 +132,10 @@ def good_texts(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE)
     Every row is judged by its own text, whether its id is null, repeated or
     unknown to ``labels``; the scores are those of :func:`quality_scores`.
     """
-    taught = docs.select(F.col("doc_id").cast("long"), "text").join(taught_rows(labels), "doc_id")
-    # Of the text only its statistics go on, and the label travels in the place of the id.
-    found = document_statistics(taught.select(F.col("label").alias("doc_id"), "text"))
-    model = fit(found.select(F.col("doc_id").alias("label"), "x"), shrinkage)
+    # Statistics are taken before the labels are joined, so that no text is shuffled.
+    known = docs.select(F.col("doc_id").cast("long"), "text").filter(id_bucket("doc_id", TEST_BUCKETS) != TEST_BUCKET)
+    found = document_statistics(known)
+    model = fit(found.join(taught_rows(labels), "doc_id").select("label", "x"), shrinkage)
 
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(-1, len(FEATURES))) >= GOOD_SCORE)
