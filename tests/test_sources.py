@@ -110,3 +110,17 @@ def test_inferred_csv_keeps_values(spark, tmp_path):
     back = files.inferred_csv_scan(spark, f"{tmp_path}/csv")
     assert back.schema.simpleString() == df.schema.simpleString()
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_json_files_are_opened_once_and_judged_strictly(spark, tmp_path):
+    from tributary.sources import files
+
+    # Made-up contents; every second one is unreadable on purpose.
+    contents = [b'{"a": 1}', b'{"a": ', b'[{"a": 1}, {"a": 2}]', b'[{"a": 1}, null]', b"[]", b'{"a": "x\ny"}', b"{}", b'{"a": "\xff"}']
+    for i, content in enumerate(contents):
+        (tmp_path / f"{i}.json").write_bytes(content)
+    found = files.json_files(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1 and "Exchange" not in plan
+    assert sorted(r.file_name for r in found.where("doc is not null").collect()) == ["0.json", "2.json", "4.json", "6.json"]
+    assert files.json_objects(found).count() == 4

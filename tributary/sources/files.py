@@ -103,24 +103,15 @@ def consolidate(spark: SparkSession, paths: Sequence[str], columns: Sequence[str
 def json_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Each matching file's whole text parsed as JSON: ``file_name``, ``doc`` (variant, null if unreadable).
 
-    Syntax is checked by Spark's strict multi-line JSON reader (a file that
-    does not parse yields a corrupt record); the variant parser alone
-    accepts some malformed text, such as raw line breaks inside strings.
+    Every file is opened once.  Syntax is checked by Spark's strict JSON
+    reader; the variant parser alone accepts some malformed text, such as raw
+    line breaks inside strings.
     """
-    opts = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
-    strict = (spark.read.schema("_probe string, _corrupt string").options(**opts).option("multiLine", "true")
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").json(folder)
-              .select("_probe", "_corrupt", F.col("_metadata.file_path").alias("path")))
-    # Spark rejects a scan whose only needed column is the corrupt-record one,
-    # so the probe column stays referenced through a count.
-    bad = (strict.groupBy("path").agg(F.max(F.col("_corrupt").isNotNull()).alias("_bad"),
-                                           F.count("_probe").alias("_n"))
-           .where(F.col("_bad") & (F.col("_n") >= 0)).select("path"))
-    raw = spark.read.options(**opts).text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), "value")
-    # Files in different folders may share a name, so they meet by path.
-    checked = raw.join(bad.withColumn("_bad", F.lit(True)), "path", "left")
-    return checked.select("file_name", F.when(F.col("_bad").isNull(), F.try_parse_json("value")).alias("doc"))
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+             .where("length > 0").select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("value")))
+    objects = F.from_json("value", "array<struct<_probe string>>")
+    sound = F.is_valid_utf8("value") & F.forall(objects, lambda o: o.isNotNull())
+    return found.select("file_name", F.when(sound, F.try_parse_json("value")).alias("doc"))
 
 
 def json_objects(files: DataFrame) -> DataFrame:
